@@ -1,0 +1,24 @@
+"""Hand result rows to user code instead of a built-in sink.
+
+``foreach_partition`` gives the user function an iterator of rows per
+partition on the executors; ``foreach_batch`` gives it each micro-batch of a
+stream as a DataFrame together with the batch id.  Nothing is collected to the
+driver.
+"""
+
+from __future__ import annotations
+
+from typing import Callable, Iterable
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import DataStreamWriter
+
+
+def foreach_partition(df: DataFrame, handler: Callable[[Iterable[Row]], None]) -> None:
+    """Run ``handler`` on every partition's rows, on the executors."""
+    df.foreachPartition(handler)
+
+
+def foreach_batch(writer: DataStreamWriter, handler: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Route each micro-batch of a stream to ``handler(batch_df, batch_id)``."""
+    return writer.foreachBatch(handler)
