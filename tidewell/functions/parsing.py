@@ -20,7 +20,7 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 def strip_one_cr(line: Column) -> Column:
     """Remove a single trailing carriage return, as a line reader does."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -33,9 +33,8 @@ def strict_integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
 
 
-def parsed_line(line: Column) -> Column:
-    """A struct ``(word, ts_ms, cnt, ok)`` for a line whose CR is already removed."""
-    fields = split_fields(line)
+def parsed_fields(fields: Column) -> Column:
+    """A struct ``(word, ts_ms, cnt, ok)`` from a line already split into fields."""
     word = F.get(fields, 0)
     ts_text = F.get(fields, 1)
     cnt_text = F.get(fields, 2)
@@ -45,6 +44,11 @@ def parsed_line(line: Column) -> Column:
     return F.struct(word.alias("word"), ts_ms.alias("ts_ms"), cnt.alias("cnt"), ok.alias("ok"))
 
 
+def parsed_line(line: Column) -> Column:
+    """A struct ``(word, ts_ms, cnt, ok)`` for a line whose CR is already removed."""
+    return parsed_fields(split_fields(line))
+
+
 def reject_reason(line: Column) -> Column:
     """A short text naming why a line (CR already removed) is malformed, else NULL."""
     fields = split_fields(line)

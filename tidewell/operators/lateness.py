@@ -188,7 +188,7 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
     return emissions, open_windows
 
 
-def window_updates(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",),
+def window_updates(records: DataFrame | None, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",),
                    classified: DataFrame | None = None) -> DataFrame:
     """Every window emission over the whole input, end-of-input flush included."""
     emissions, _ = advance_windows(records, spec, order, final=True, classified=classified)

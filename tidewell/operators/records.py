@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.parsing import parsed_line, reject_reason, strip_one_cr
+from tidewell.functions.parsing import parsed_fields, reject_reason, split_fields, strip_one_cr
 from tidewell.functions.render import log_line, record_text
 
 RECORD_COLUMNS = ["seq", "word", "ts_ms", "cnt"]
@@ -23,19 +23,23 @@ def read_lines(feed: DataFrame, value: str = "value") -> DataFrame:
     return feed.select("seq", strip_one_cr(F.col(value)).alias("line"))
 
 
-def parse_records(lines: DataFrame, line: str = "line", strict: bool = False) -> DataFrame:
-    """Well-formed lines as records; other columns of ``lines`` are dropped.
+def parse_records(lines: DataFrame, line: str = "line", strict: bool = False,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Well-formed lines as records; other columns of ``lines`` are dropped unless in ``keep``.
 
-    With ``strict`` the first malformed line raises an error instead of being
-    left out.
+    The line is split once and its fields are parsed inside a one-element
+    ``inline`` generator.  Filters on generator output stay above it, so
+    Catalyst cannot push the well-formedness test below the split and
+    re-evaluate the split and casts for every predicate.  With ``strict`` the
+    first malformed line raises an error instead of being left out.
     """
-    parsed = lines.select("seq", parsed_line(F.col(line)).alias("p"), F.col(line).alias("_line"))
+    split = lines.select("seq", *keep, F.col(line).alias("_line"), split_fields(F.col(line)).alias("_f"))
+    parsed = split.select("seq", *keep, "_line", F.inline(F.array(parsed_fields(F.col("_f")))))
     if strict:
-        check = F.assert_true(F.col("p.ok"), F.format_string("malformed line at seq %s: %s",
-                                                             F.col("seq").cast("string"), F.col("_line")))
+        check = F.assert_true(F.col("ok"), F.format_string("malformed line at seq %s: %s",
+                                                           F.col("seq").cast("string"), F.col("_line")))
         parsed = parsed.filter(check.isNull())
-    return parsed.filter(F.col("p.ok")).select(
-        "seq", F.col("p.word").alias("word"), F.col("p.ts_ms").alias("ts_ms"), F.col("p.cnt").alias("cnt"))
+    return parsed.filter(F.col("ok")).select("seq", "word", "ts_ms", "cnt", *keep)
 
 
 def parse_rejects(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -10,8 +10,8 @@ computes the same prefix sums, minima and maxima in two distributed passes:
    buckets of a key gives what came before the bucket, which is joined back
    and combined with the in-bucket prefix.
 
-Bucket edges come from one aggregate over the order column, evaluated as a
-scalar subquery inside the plan.  Because the order column's leading field is
+Bucket edges come from one aggregate over the order column (a single small
+action) and enter the plan as literals.  Because the order column's leading field is
 unique (or nearly so), a bucket of width ``w`` holds at most about ``w`` rows,
 and the bucket count is capped, so the per-bucket table has a proven bound.
 """
@@ -32,31 +32,36 @@ MAX_BUCKETS = 1_000_000
 
 @dataclass(frozen=True)
 class BucketPlan:
-    """Contiguous equal-width buckets over one integer column."""
+    """Contiguous equal-width buckets over one integer column: ``(value - lo) div width``."""
 
-    stats: Column  # struct<lo: bigint, width: bigint>, a scalar subquery
+    lo: int
+    width: int
 
     def bucket(self, value: Column) -> Column:
-        lo = self.stats.getField("lo")
-        width = self.stats.getField("width")
-        return F.floor((value - lo) / width).cast("bigint")
+        return F.floor((value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
 
 
-def plan_buckets(df: DataFrame, column: Column | str,
-                 target_rows: int = TARGET_ROWS_PER_BUCKET,
-                 min_buckets: int = MIN_BUCKETS,
-                 max_buckets: int = MAX_BUCKETS) -> BucketPlan:
-    """Bucket edges over ``column`` of ``df``: about ``target_rows`` rows each."""
+def bucket_sizing(lo: int | None, hi: int | None, n: int, target_rows: int = TARGET_ROWS_PER_BUCKET,
+                  min_buckets: int = MIN_BUCKETS, max_buckets: int = MAX_BUCKETS) -> BucketPlan:
+    """Bucket edges for ``n`` values between ``lo`` and ``hi``."""
+    if not n or lo is None or hi is None:
+        return BucketPlan(0, 1)
+    buckets = max(min_buckets, min(max_buckets, -(-n // target_rows)))
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    return BucketPlan(int(lo), int(width))
+
+
+def plan_buckets(df: DataFrame, column: Column | str, target_rows: int = TARGET_ROWS_PER_BUCKET,
+                 min_buckets: int = MIN_BUCKETS, max_buckets: int = MAX_BUCKETS) -> BucketPlan:
+    """Bucket edges over ``column`` of ``df`` from one aggregate (a single small action).
+
+    The edges become literals, so every branch of a plan that buckets the same
+    rows shares one canonical plan and Spark reuses its shuffle.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    stats = df.agg(F.min(col).cast("bigint").alias("lo"), F.max(col).cast("bigint").alias("hi"),
-                   F.count(col).alias("n"))
-    buckets = F.greatest(F.lit(min_buckets).cast("bigint"),
-                         F.least(F.lit(max_buckets).cast("bigint"),
-                                 F.ceil(F.col("n") / F.lit(target_rows)).cast("bigint")))
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / buckets).cast("bigint"))
-    packed = stats.select(F.struct(F.col("lo"), width.alias("width")).alias("s"))
-    return BucketPlan(packed.scalar())
+    row = df.agg(F.min(col).cast("bigint").alias("lo"), F.max(col).cast("bigint").alias("hi"),
+                 F.count(col).alias("n")).first()
+    return bucket_sizing(row["lo"], row["hi"], row["n"], target_rows, min_buckets, max_buckets)
 
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}

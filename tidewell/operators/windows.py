@@ -20,7 +20,9 @@ WINDOW_MS = 3000
 
 
 def order_key(order: Sequence[str]):
-    """A struct that sorts records in arrival order (for ``min_by``)."""
+    """A column (or struct of columns) that sorts records in arrival order, for ``min_by``."""
+    if len(order) == 1:
+        return F.col(order[0])
     return F.struct(*[F.col(c) for c in order])
 
 

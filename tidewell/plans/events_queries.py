@@ -12,6 +12,7 @@ from tidewell.operators import count_windows as cw
 from tidewell.operators import lateness as lt
 from tidewell.operators import running as rn
 from tidewell.operators import windows as wn
+from tidewell.sinks.files import stage_table
 from tidewell.sources.events import EVENTS_ORDER, events_records
 from tidewell.sources.tables import table
 
@@ -22,21 +23,29 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return events_records(table(spark, root, "events"))
 
 
+def staged(spark: SparkSession, root: str) -> DataFrame:
+    return stage_table(records(spark, root), "events-records")
+
+
+def classified(spark: SparkSession, root: str) -> DataFrame:
+    return stage_table(lt.classify_lateness(staged(spark, root), SPEC, order=EVENTS_ORDER), "events-classified")
+
+
 def events_window_sum(spark: SparkSession, root: str) -> DataFrame:
     return wn.window_sum(records(spark, root), order=EVENTS_ORDER)
 
 
 def events_window_updates(spark: SparkSession, root: str) -> DataFrame:
-    return lt.window_updates(records(spark, root), SPEC, order=EVENTS_ORDER)
+    return lt.window_updates(None, SPEC, order=EVENTS_ORDER, classified=classified(spark, root))
 
 
 def events_running_sum(spark: SparkSession, root: str) -> DataFrame:
-    return rn.running_sum(records(spark, root), order=EVENTS_ORDER).select("seq", "word", "cnt", "total", "ts_ms")
+    return rn.running_sum(staged(spark, root), order=EVENTS_ORDER).select("seq", "word", "cnt", "total", "ts_ms")
 
 
 def events_count_window_sum(spark: SparkSession, root: str) -> DataFrame:
-    return cw.count_window_sum(records(spark, root), order=EVENTS_ORDER)
+    return cw.count_window_sum(staged(spark, root), order=EVENTS_ORDER)
 
 
 def events_lateness_summary(spark: SparkSession, root: str) -> DataFrame:
-    return lt.status_summary(lt.classify_lateness(records(spark, root), SPEC, order=EVENTS_ORDER))
+    return lt.status_summary(lt.classify_lateness(staged(spark, root), SPEC, order=EVENTS_ORDER))

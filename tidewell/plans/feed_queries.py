@@ -18,7 +18,7 @@ from tidewell.operators import records as rc
 from tidewell.operators import running as rn
 from tidewell.operators import windows as wn
 from tidewell.session import fresh_dir
-from tidewell.sinks.files import write_log
+from tidewell.sinks.files import stage_table, write_log
 from tidewell.sources.tables import table
 
 SPEC = lt.LatenessSpec()
@@ -33,6 +33,11 @@ def feed_records(spark: SparkSession, root: str, strict: bool = False) -> DataFr
     return rc.parse_records(feed_lines(spark, root), strict=strict)
 
 
+def staged_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed records written once to the shared folder, for plans that read them several times."""
+    return stage_table(feed_records(spark, root), "records")
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return feed_lines(spark, root)
 
@@ -61,7 +66,7 @@ def with_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_watermark(spark: SparkSession, root: str) -> DataFrame:
-    return lt.track_watermark(feed_records(spark, root)).select("seq", "word", "ts_ms", "watermark_ms")
+    return lt.track_watermark(staged_records(spark, root)).select("seq", "word", "ts_ms", "watermark_ms")
 
 
 def tumbling_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +75,8 @@ def tumbling_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, root: str) -> DataFrame:
-    return lt.classify_lateness(feed_records(spark, root), SPEC)
+    """Records with window, watermark and lateness status, staged for the lateness queries."""
+    return stage_table(lt.classify_lateness(staged_records(spark, root), SPEC), "classified")
 
 
 def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -99,23 +105,23 @@ def field_sum(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_sum_count(spark: SparkSession, root: str) -> DataFrame:
-    return cw.field_sum_count(feed_records(spark, root), field="cnt")
+    return cw.field_sum_count(staged_records(spark, root), field="cnt")
 
 
 def count_window_sum(spark: SparkSession, root: str) -> DataFrame:
-    return cw.count_window_sum(feed_records(spark, root))
+    return cw.count_window_sum(staged_records(spark, root))
 
 
 def pending_count_windows(spark: SparkSession, root: str) -> DataFrame:
-    return cw.pending_count_windows(feed_records(spark, root))
+    return cw.pending_count_windows(staged_records(spark, root))
 
 
 def running_sum(spark: SparkSession, root: str) -> DataFrame:
-    return rn.running_sum(feed_records(spark, root))
+    return rn.running_sum(staged_records(spark, root))
 
 
 def running_sum_wrapped(spark: SparkSession, root: str) -> DataFrame:
-    return rn.running_sum(feed_records(spark, root), wrap=True)
+    return rn.running_sum(staged_records(spark, root), wrap=True)
 
 
 def render_running_results(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +131,7 @@ def render_running_results(spark: SparkSession, root: str) -> DataFrame:
 def resume_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running totals that start from the per-word totals an earlier run saved."""
     saved = table(spark, root, "saved_totals").select("word", "total")
-    return rn.running_sum(feed_records(spark, root), saved=saved)
+    return rn.running_sum(staged_records(spark, root), saved=saved)
 
 
 def totals_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
@@ -141,7 +147,7 @@ def totals_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -
 
 
 def window_updates(spark: SparkSession, root: str) -> DataFrame:
-    return lt.window_updates(feed_records(spark, root), SPEC)
+    return lt.window_updates(None, SPEC, classified=classified(spark, root))
 
 
 def window_final_totals(spark: SparkSession, root: str) -> DataFrame:

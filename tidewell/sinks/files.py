@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewell.session import join_path
+from tidewell.session import fresh_dir, join_path
 
 
 def write_log(df: DataFrame, path: str, column: str = "line") -> None:
@@ -40,3 +40,17 @@ def read_batches(spark: SparkSession, root: str, schema=None, keep_batch_id: boo
         reader = reader.schema(schema)
     df = reader.option("basePath", root).parquet(join_path(root, "batch_id=*"))
     return df if keep_batch_id else df.drop("batch_id")
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    Jobs whose plans read the same derived rows in several branches stage them
+    first: the rows are computed once, lineage is cut (a lost executor re-reads
+    the table instead of recomputing from the raw input), and the written
+    files split into parallel read tasks.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,8 +12,23 @@ from tidewell.session import join_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(join_path(root, f"{name}.parquet"))
+    """The table ``name`` stored as ``<root>/<name>.parquet``, spread over the cluster's cores.
+
+    Parquet splits only at row-group boundaries, so a table written as a few
+    large row groups scans in a few tasks and every operator before the first
+    shuffle would run there.  Such a scan is spread round-robin over the default
+    parallelism; a scan that already yields that many tasks is left as it is.
+    """
+    df = spark.read.parquet(join_path(root, f"{name}.parquet"))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields fewer tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_path(root: str, name: str) -> str:
