@@ -9,6 +9,14 @@ expressions, so the same code serves batch tables and Structured Streaming
 micro-batches.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions handed to Spark (state functions, grouped maps) are shipped
+# by value, so executors run them without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from tidewell.session import build_session, scratch_root, fresh_dir
 
 __all__ = ["build_session", "scratch_root", "fresh_dir"]

@@ -30,9 +30,15 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def committed_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """``(partition, committed)`` for one group and topic."""
+    """``(partition, committed)`` for one group and topic.
+
+    ``commits`` is either a commit log (with ``commit_id`` and ``committed_at``)
+    or an offsets table holding one current row per partition.
+    """
     mine = commits.filter((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
-    return latest_commits(mine).select("partition", F.col("next_offset").alias("committed"))
+    if "commit_id" in commits.columns:
+        mine = latest_commits(mine)
+    return mine.select("partition", F.col("next_offset").alias("committed"))
 
 
 def log_bounds(records: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def new_commits(read: DataFrame, group: str) -> DataFrame:
 
 def merge_commits(commits: DataFrame, progress: DataFrame) -> DataFrame:
     """The offsets table after an upsert of ``progress`` over the current commits."""
-    current = latest_commits(commits).select("group_id", "topic", "partition", F.col("next_offset").alias("old"))
+    current = (latest_commits(commits) if "commit_id" in commits.columns else commits).select("group_id", "topic", "partition", F.col("next_offset").alias("old"))
     keys = ["group_id", "topic", "partition"]
     return (current.join(progress.select(*keys, F.col("next_offset").alias("new")), on=keys, how="full")
             .select(*keys, F.coalesce(F.col("new"), F.col("old")).alias("next_offset")))
