@@ -147,15 +147,24 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
         F.least(F.col("c_first"), F.col("b_first")).getField("ts").alias("first_ts_ms"),
         F.lit("on_time").alias("status"), "emit_seq")
 
-    initial = None
+    # A window's on-time records all arrive before its first late one, so a late
+    # emission is the window's on-time total plus a running sum over late
+    # records only: the scan touches the few late rows, not every accepted row.
+    base = pending.select("word", "window_start_ms",
+                          (F.coalesce(F.col("c_total"), F.lit(0)) + F.coalesce(F.col("b_total"), F.lit(0))).alias("_base"),
+                          F.least(F.col("c_first"), F.col("b_first")).alias("_base_first"))
     if carried is not None:
-        initial = carried.select("word", "window_start_ms", F.col("total").alias("_run"), F.col("first").alias("_fst"))
-    running = ordered_scan(accepted, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", F.col("_first"))],
-                           order=list(order), partition_by=["word", "window_start_ms"], inclusive=True,
-                           initial=initial)
-    late_emits = running.filter(F.col("status") == "late").select(
+        closed_before = carried.filter(F.col("closed")).select(
+            "word", "window_start_ms", F.col("total").alias("_base"), F.col("first").alias("_base_first"))
+        base = base.unionByName(closed_before)
+    late = accepted.filter(F.col("status") == "late")
+    running = ordered_scan(late, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", F.col("_first"))],
+                           order=list(order), partition_by=["word", "window_start_ms"], inclusive=True)
+    running = running.join(base, on=["word", "window_start_ms"], how="left")
+    late_emits = running.select(
         "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-        F.col("_run").alias("total"), F.col("_fst").getField("ts").alias("first_ts_ms"),
+        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_run")).alias("total"),
+        F.least(F.col("_base_first"), F.col("_fst")).getField("ts").alias("first_ts_ms"),
         F.lit("late").alias("status"), F.col("seq").alias("emit_seq"))
     emissions = on_time_emits.unionByName(late_emits)
     if final:
