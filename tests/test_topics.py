@@ -97,3 +97,13 @@ def test_published_records_follow_the_log(spark):
     ends = {0: 6, 1: 3}
     part = appended[0]["partition"]
     assert [r["offset"] for r in appended] == [ends[part], ends[part] + 1, ends[part] + 2]
+
+
+def test_kafka_options(spark):
+    from tidewell.sources.topics import kafka_reader_options, kafka_writer_options, starting_offsets_json
+    positions = spark.createDataFrame([(0, 3), (1, -2)], "partition int, start_offset long")
+    assert starting_offsets_json("test1", positions) == '{"test1": {"0": 3, "1": -2}}'
+    writer = kafka_writer_options("broker:9092", "test01")
+    assert (writer["kafka.acks"], writer["kafka.retries"], writer["kafka.batch.size"]) == ("all", "0", "16384")
+    reader = kafka_reader_options("broker:9092", "test1", '{"test1": {"0": 3}}', "group_1")
+    assert reader["subscribe"] == "test1" and reader["kafka.group.id"] == "group_1"
