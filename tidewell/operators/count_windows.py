@@ -50,12 +50,16 @@ def field_sum_count(records: DataFrame, field: str = "cnt", n: int = COUNT_WINDO
 
 def pending_count_windows(records: DataFrame, n: int = COUNT_WINDOW, key: str = "word",
                           order: Sequence[str] = ("seq",), plan: BucketPlan | None = None) -> DataFrame:
-    """Per key whose record count is not a multiple of ``n``: the waiting run's size, sum and first seq."""
-    numbered = number_records(records, key, order, plan)
-    counts = records.groupBy(key).agg(F.count(F.lit(1)).alias("_count"))
-    tail = (numbered.join(counts, on=key)
-            .filter(F.col("position") >= F.col("_count") - F.pmod(F.col("_count"), F.lit(n))))
-    return (tail.groupBy(key)
+    """Per key whose record count is not a multiple of ``n``: the waiting run's size, sum and first seq.
+
+    Only a key's last run can hold fewer than ``n`` records, so the waiting run
+    is the one chunk per key whose size is below ``n``: a grouped aggregate over
+    the numbered records, with no join back to per-key counts.
+    """
+    numbered = number_records(records, key, order, plan).withColumn("chunk", F.floor(F.col("position") / n).cast("bigint"))
+    return (numbered.groupBy(key, "chunk")
             .agg(F.count(F.lit(1)).alias("pending_records"),
                  F.sum(F.col("cnt").cast("bigint")).alias("pending_total"),
-                 F.min("seq").alias("first_pending_seq")))
+                 F.min("seq").alias("first_pending_seq"))
+            .filter(F.col("pending_records") < n)
+            .drop("chunk"))
