@@ -9,7 +9,7 @@ the job on the first one as the original line parser did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.functions.parsing import parsed_fields, reject_reason, split_fields, strip_one_cr
@@ -64,7 +64,7 @@ def log_records(records: DataFrame) -> DataFrame:
     return records.select("seq", log_line(text).alias("line"))
 
 
-def key_by(records: DataFrame, key) -> "object":
+def key_by(records: DataFrame, key: str | Column) -> GroupedData:
     """Group records by a column name or a Column expression (the key selector)."""
     return records.groupBy(key)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arithmetic import wrap_int32
@@ -47,9 +47,10 @@ def with_log_line(rows: DataFrame) -> DataFrame:
     return rows.withColumn("line", log_line(text))
 
 
-def totals_as_of(records: DataFrame, as_of_seq: int, key: str = "word") -> DataFrame:
+def totals_as_of(records: DataFrame, as_of_seq: int | Column, key: str = "word") -> DataFrame:
     """Per key, the total, record count and last ``seq`` over records with ``seq <= as_of_seq``."""
-    return (records.filter(F.col("seq") <= F.lit(as_of_seq))
+    bound = as_of_seq if isinstance(as_of_seq, Column) else F.lit(as_of_seq)
+    return (records.filter(F.col("seq") <= bound)
             .groupBy(key)
             .agg(F.sum(F.col("cnt").cast("bigint")).alias("total"),
                  F.count(F.lit(1)).alias("records"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.render import log_line, record_text
+from tidewell.functions.timefmt import format_epoch_ms
 from tidewell.operators import count_windows as cw
 from tidewell.operators import lateness as lt
 from tidewell.operators import records as rc
@@ -136,14 +137,11 @@ def resume_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def totals_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
     """Per-word totals up to ``as_of_seq``; by default the middle of the feed's seq range."""
-    records = feed_records(spark, root)
     if as_of_seq is None:
         feed = table(spark, root, "feed_lines")
         middle = feed.agg(F.floor((F.min("seq") + F.max("seq")) / 2).cast("bigint")).scalar()
-        return (records.filter(F.col("seq") <= middle).groupBy("word")
-                .agg(F.sum(F.col("cnt").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("records"),
-                     F.max("seq").alias("last_seq")))
-    return rn.totals_as_of(records, as_of_seq)
+        return rn.totals_as_of(feed_records(spark, root), middle)
+    return rn.totals_as_of(feed_records(spark, root), as_of_seq)
 
 
 def window_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +166,6 @@ def render_window_results(spark: SparkSession, root: str) -> DataFrame:
 
 def render_emissions(emissions: DataFrame) -> DataFrame:
     """Each window emission in the record's text form, with the window bounds as UTC text."""
-    from tidewell.functions.timefmt import format_epoch_ms
     text = record_text(F.col("word"), F.col("total"), None, F.col("first_ts_ms"))
     return emissions.select("word", "window_start_ms", "emit_seq", text.alias("text"),
                             format_epoch_ms(F.col("window_start_ms")).alias("start_text"),

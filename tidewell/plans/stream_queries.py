@@ -20,7 +20,9 @@ from tidewell.operators import running as rn
 from tidewell.operators import user_functions as uf
 from tidewell.plans import feed_queries as fq
 from tidewell.session import fresh_dir, join_path
-from tidewell.sinks.files import write_log, write_table
+from tidewell.sinks.custom import foreach_batch
+from tidewell.sinks.files import stage_table, write_log, write_table
+from tidewell.sources.feed import stream_feed
 from tidewell.streaming import count_windows as cws
 from tidewell.streaming import running as rs
 from tidewell.streaming import windows as ws
@@ -38,8 +40,8 @@ def window_job(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     work = fresh_dir(spark, "window-job")
     lines = fq.feed_lines(spark, root)
     write_table(rc.parse_rejects(lines), join_path(work, "rejects"))
-    staged = fq.stage_table(rc.parse_records(lines, strict=strict), "records")
-    classified = fq.stage_table(lt.classify_lateness(staged, SPEC), "classified")
+    staged = stage_table(rc.parse_records(lines, strict=strict), "records")
+    classified = stage_table(lt.classify_lateness(staged, SPEC), "classified")
     emissions = lt.window_updates(None, SPEC, classified=classified)
     write_table(fq.emission_log(emissions), join_path(work, "output"))
     out = spark.read.parquet(join_path(work, "output"))
@@ -59,7 +61,7 @@ def running_job(spark: SparkSession, root: str, strict: bool = False) -> DataFra
     work = fresh_dir(spark, "running-job")
     lines = fq.feed_lines(spark, root)
     write_table(rc.parse_rejects(lines), join_path(work, "rejects"))
-    records = fq.stage_table(rc.parse_records(lines, strict=strict), "records")
+    records = stage_table(rc.parse_records(lines, strict=strict), "records")
     write_table(rn.with_log_line(rn.running_sum(records)), join_path(work, "history"))
     history = spark.read.parquet(join_path(work, "history"))
     write_table(rn.final_totals(records), join_path(work, "state"))
@@ -139,7 +141,6 @@ def _new_highs(key: tuple, rows: pd.DataFrame, state):
 
 def stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
     """A user stateful function over the feed stream: each word's new highest counts."""
-    from tidewell.sources.feed import stream_feed
     work = fresh_dir(spark, "stateful-map")
     records = rc.parse_records(rc.read_lines(stream_feed(spark, root, FEED_FILE)))
     stream = uf.stateful_flat_map(records, _new_highs, "seq long, word string, cnt int, ts_ms long", "best long")
@@ -152,8 +153,6 @@ def stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
 
 def custom_sink(spark: SparkSession, root: str) -> DataFrame:
     """Window emissions of the feed handed to user output code (here: JSON files per batch)."""
-    from tidewell.sinks.custom import foreach_batch
-    from tidewell.sources.feed import stream_feed
     work = fresh_dir(spark, "custom-sink")
     out = join_path(work, "json")
     records = rc.parse_records(rc.read_lines(stream_feed(spark, root, FEED_FILE)))
