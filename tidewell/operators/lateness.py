@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.timefmt import window_start
-from tidewell.operators.scan import Agg, BucketPlan, ordered_scan, plan_buckets
+from tidewell.operators.scan import Agg, BucketPlan, bucket_sizing, ordered_scan, plan_buckets
 from tidewell.operators.windows import WINDOW_MS
 
 LATENESS_MS = 1000
@@ -48,6 +48,29 @@ class LatenessSpec:
     delay_ms: int = DELAY_MS
 
 
+@dataclass(frozen=True)
+class LatenessPlans:
+    """Bucket edges for the arrival-order scans and for the window-index scan."""
+
+    seq: BucketPlan
+    reach: BucketPlan
+
+
+def plan_lateness(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",)) -> LatenessPlans:
+    """Both bucket plans from one aggregate over the records (a single small action)."""
+    row = records.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi"), F.count(F.lit(1)).alias("n"),
+                      F.min("ts_ms").alias("t0"), F.max("ts_ms").alias("t1")).first()
+    seq = bucket_sizing(row["lo"], row["hi"], row["n"])
+    if row["n"]:
+        size = spec.size_ms
+        low = (row["t0"] - (size - 1) - spec.delay_ms) // size
+        high = row["t1"] // size
+        reach = bucket_sizing(-high, -low, 2 * row["n"])
+    else:
+        reach = BucketPlan(0, 1)
+    return LatenessPlans(seq, reach)
+
+
 def track_watermark(records: DataFrame, delay_ms: int = DELAY_MS, order: Sequence[str] = ("seq",),
                     carried_max_ts: Column | None = None, plan: BucketPlan | None = None) -> DataFrame:
     """Add ``watermark_ms``: the highest earlier ``ts_ms`` of any key, minus ``delay_ms``.
@@ -89,7 +112,7 @@ def _first_key(order: Sequence[str]) -> Column:
 
 
 def closing_seq(records: DataFrame, windows: DataFrame, spec: LatenessSpec,
-                order: Sequence[str] = ("seq",)) -> DataFrame:
+                order: Sequence[str] = ("seq",), plan: BucketPlan | None = None) -> DataFrame:
     """For each ``window_start_ms`` in ``windows``: ``emit_seq``, the first record that closes it.
 
     A record with event time ``t`` lifts the watermark to ``t - delay``, which
@@ -107,24 +130,27 @@ def closing_seq(records: DataFrame, windows: DataFrame, spec: LatenessSpec,
                .withColumn("m", F.lit(None).cast("bigint")).withColumn("q", F.lit(1)))
     points = closers.unionByName(queries).withColumn("neg", -F.col("idx"))
     scanned = ordered_scan(points, [Agg("emit_seq", "min", F.col("m"))], order=["neg", "q"], inclusive=True,
-                           plan=plan_buckets(points, "neg"))
+                           plan=plan or plan_buckets(points, "neg"))
     return (scanned.filter(F.col("q") == 1)
             .select((F.col("idx") * F.lit(size)).alias("window_start_ms"), "emit_seq"))
 
 
 def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",),
                     carried: DataFrame | None = None, carried_max_ts: Column | None = None,
-                    final: bool = True, classified: DataFrame | None = None):
+                    final: bool = True, classified: DataFrame | None = None,
+                    plans: LatenessPlans | None = None):
     """Emissions for ``records`` given the state left by earlier input.
 
     ``carried`` holds the open windows (``OPEN_WINDOW_COLUMNS``) and
-    ``carried_max_ts`` the highest event time so far.  Returns
+    ``carried_max_ts`` the highest event time so far; ``plans`` (from
+    :func:`plan_lateness`) saves the bucket-edge actions.  Returns
     ``(emissions, open_windows)``; with ``final`` the windows still waiting
     for their on-time emission are flushed with a NULL ``emit_seq`` and no
     open windows are returned.
     """
     size = spec.size_ms
-    cls = classified if classified is not None else classify_lateness(records, spec, order, carried_max_ts)
+    cls = classified if classified is not None else classify_lateness(
+        records, spec, order, carried_max_ts, plan=plans.seq if plans else None)
     accepted = cls.filter(F.col("status") != "dropped").withColumn("_first", _first_key(order))
     on_time = accepted.filter(F.col("status") == "on_time")
 
@@ -137,7 +163,7 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
     else:
         pending = (batch_on_time.withColumn("c_total", F.lit(None).cast("bigint"))
                    .withColumn("c_first", F.lit(None).cast(batch_on_time.schema["b_first"].dataType)))
-    closers = closing_seq(cls, pending, spec, order)
+    closers = closing_seq(cls, pending, spec, order, plan=plans.reach if plans else None)
     closed_now = pending.join(closers, on="window_start_ms", how="left")
     on_time_emits = closed_now if final else closed_now.filter(F.col("emit_seq").isNotNull())
     on_time_emits = on_time_emits.select(
@@ -159,7 +185,8 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
         base = base.unionByName(closed_before)
     late = accepted.filter(F.col("status") == "late")
     running = ordered_scan(late, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", F.col("_first"))],
-                           order=list(order), partition_by=["word", "window_start_ms"], inclusive=True)
+                           order=list(order), partition_by=["word", "window_start_ms"], inclusive=True,
+                           plan=plans.seq if plans else None)
     running = running.join(base, on=["word", "window_start_ms"], how="left")
     late_emits = running.select(
         "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
@@ -198,9 +225,9 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
 
 
 def window_updates(records: DataFrame | None, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",),
-                   classified: DataFrame | None = None) -> DataFrame:
+                   classified: DataFrame | None = None, plans: LatenessPlans | None = None) -> DataFrame:
     """Every window emission over the whole input, end-of-input flush included."""
-    emissions, _ = advance_windows(records, spec, order, final=True, classified=classified)
+    emissions, _ = advance_windows(records, spec, order, final=True, classified=classified, plans=plans)
     return emissions.select(*EMISSION_COLUMNS)
 
 

@@ -27,8 +27,12 @@ def staged(spark: SparkSession, root: str) -> DataFrame:
     return stage_table(records(spark, root), "events-records")
 
 
-def classified(spark: SparkSession, root: str) -> DataFrame:
-    return stage_table(lt.classify_lateness(staged(spark, root), SPEC, order=EVENTS_ORDER), "events-classified")
+def classified(spark: SparkSession, root: str):
+    """Staged classified records and the bucket plans computed once from the staged records."""
+    records = staged(spark, root)
+    plans = lt.plan_lateness(records, SPEC, order=EVENTS_ORDER)
+    out = stage_table(lt.classify_lateness(records, SPEC, order=EVENTS_ORDER, plan=plans.seq), "events-classified")
+    return out, plans
 
 
 def events_window_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +40,8 @@ def events_window_sum(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_window_updates(spark: SparkSession, root: str) -> DataFrame:
-    return lt.window_updates(None, SPEC, order=EVENTS_ORDER, classified=classified(spark, root))
+    out, plans = classified(spark, root)
+    return lt.window_updates(None, SPEC, order=EVENTS_ORDER, classified=out, plans=plans)
 
 
 def events_running_sum(spark: SparkSession, root: str) -> DataFrame:

@@ -75,9 +75,15 @@ def tumbling_windows(spark: SparkSession, root: str) -> DataFrame:
         "seq", "word", "ts_ms", "window_start_ms", "window_end_ms", "start_text", "end_text")
 
 
-def classified(spark: SparkSession, root: str) -> DataFrame:
-    """Records with window, watermark and lateness status, staged for the lateness queries."""
-    return stage_table(lt.classify_lateness(staged_records(spark, root), SPEC), "classified")
+def classified(spark: SparkSession, root: str, with_plans: bool = False):
+    """Records with window, watermark and lateness status, staged for the lateness queries.
+
+    With ``with_plans`` also returns the bucket plans, computed once from the staged records.
+    """
+    records = staged_records(spark, root)
+    plans = lt.plan_lateness(records, SPEC)
+    staged = stage_table(lt.classify_lateness(records, SPEC, plan=plans.seq), "classified")
+    return (staged, plans) if with_plans else staged
 
 
 def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +151,8 @@ def totals_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -
 
 
 def window_updates(spark: SparkSession, root: str) -> DataFrame:
-    return lt.window_updates(None, SPEC, classified=classified(spark, root))
+    staged, plans = classified(spark, root, with_plans=True)
+    return lt.window_updates(None, SPEC, classified=staged, plans=plans)
 
 
 def window_final_totals(spark: SparkSession, root: str) -> DataFrame:

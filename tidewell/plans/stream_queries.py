@@ -41,8 +41,9 @@ def window_job(spark: SparkSession, root: str, strict: bool = False) -> DataFram
     lines = fq.feed_lines(spark, root)
     write_table(rc.parse_rejects(lines), join_path(work, "rejects"))
     staged = stage_table(rc.parse_records(lines, strict=strict), "records")
-    classified = stage_table(lt.classify_lateness(staged, SPEC), "classified")
-    emissions = lt.window_updates(None, SPEC, classified=classified)
+    plans = lt.plan_lateness(staged, SPEC)
+    classified = stage_table(lt.classify_lateness(staged, SPEC, plan=plans.seq), "classified")
+    emissions = lt.window_updates(None, SPEC, classified=classified, plans=plans)
     write_table(fq.emission_log(emissions), join_path(work, "output"))
     out = spark.read.parquet(join_path(work, "output"))
     write_log(out, join_path(work, "log"))
