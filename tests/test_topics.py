@@ -107,3 +107,21 @@ def test_kafka_options(spark):
     assert (writer["kafka.acks"], writer["kafka.retries"], writer["kafka.batch.size"]) == ("all", "0", "16384")
     reader = kafka_reader_options("broker:9092", "test1", '{"test1": {"0": 3}}', "group_1")
     assert reader["subscribe"] == "test1" and reader["kafka.group.id"] == "group_1"
+
+
+def test_topic_stream_commits_after_each_batch(spark, scratch):
+    import os
+    from tidewell.streaming import topics as ts
+    source = os.path.join(scratch, "records")
+    work = os.path.join(scratch, "work")
+    records = log(spark).dropDuplicates(["topic", "partition", "offset"])
+    records.filter("offset < 2").write.mode("append").parquet(source)
+    ts.run_topic_stream(spark, ts.stream_records(spark, source), commits(spark, p0=1), "test1", "group_1", work, "latest")
+    records.filter("offset >= 2").write.mode("append").parquet(source)
+    paths = ts.run_topic_stream(spark, ts.stream_records(spark, source), commits(spark, p0=1), "test1", "group_1",
+                                work, "latest")
+    got = sorted((r["partition"], r["offset"]) for r in ts.topic_output(spark, paths).collect())
+    # Partition 0 resumes at its commit; partition 1 joins at the end of what it showed in batch one.
+    assert got == [(0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (1, 2)]
+    held = {r["partition"]: r["next_offset"] for r in ts.current_offsets(spark, paths).collect()}
+    assert held == {0: 6, 1: 3}
