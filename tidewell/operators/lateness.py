@@ -279,3 +279,21 @@ def key_reconciliation(classified: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("a"), zero).alias("accepted_total"),
                  F.coalesce(F.sum("d"), zero).alias("dropped_total"),
                  F.sum("w").cast("bigint").alias("windows")))
+
+
+def arrival_lateness(classified: DataFrame, arrivals: DataFrame, unit: str = "hour") -> DataFrame:
+    """Per wall-clock arrival period: record counts by status and how far records trailed the watermark.
+
+    ``arrivals`` maps ``seq`` to ``received_at``.  ``max_behind_ms`` is the
+    largest ``watermark - ts_ms`` among the period's records (NULL when none
+    was behind).  Both inputs are joined on ``seq``, which is unique.
+    """
+    status = F.col("status")
+    behind = F.col("watermark_ms") - F.col("ts_ms")
+    joined = classified.join(arrivals.select("seq", "received_at"), on="seq")
+    return (joined.groupBy(F.date_trunc(unit, F.col("received_at")).alias("arrival_period"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum((status == "on_time").cast("bigint")).alias("on_time"),
+                 F.sum((status == "late").cast("bigint")).alias("late"),
+                 F.sum((status == "dropped").cast("bigint")).alias("dropped"),
+                 F.max(F.when(behind > 0, behind)).alias("max_behind_ms")))

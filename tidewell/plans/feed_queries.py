@@ -183,3 +183,9 @@ def emission_log(emissions: DataFrame) -> DataFrame:
     """Window emissions as job output rows with the sink's log line."""
     text = record_text(F.col("word"), F.col("total"), None, F.col("first_ts_ms"))
     return emissions.select("word", "window_start_ms", "emit_seq", "status", log_line(text).alias("line"))
+
+
+def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of arrival: on-time, late and dropped counts and the worst lag behind the watermark."""
+    arrivals = table(spark, root, "feed_lines").select("seq", "received_at")
+    return lt.arrival_lateness(classified(spark, root), arrivals)

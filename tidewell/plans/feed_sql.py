@@ -266,3 +266,13 @@ FROM on_time o JOIN closers c USING (window_start_ms)
 UNION ALL
 SELECT word, window_start_ms, window_start_ms + 3000, total, first_ts_ms, 'late', seq FROM late WHERE status = 'late'
 """
+
+ARRIVAL_LATENESS_SQL = _CLASSIFIED + """
+SELECT date_trunc('hour', f.received_at) AS arrival_period, count(*) AS records,
+       sum(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) AS on_time,
+       sum(CASE WHEN status = 'late' THEN 1 ELSE 0 END) AS late,
+       sum(CASE WHEN status = 'dropped' THEN 1 ELSE 0 END) AS dropped,
+       max(CASE WHEN watermark_ms - ts_ms > 0 THEN watermark_ms - ts_ms END) AS max_behind_ms
+FROM classified c JOIN feed_lines f USING (seq)
+GROUP BY 1
+"""
