@@ -40,8 +40,12 @@ def spread(df: DataFrame, keys=()) -> DataFrame:
 
     With ``keys`` the rows are hash-partitioned on them, otherwise round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
