@@ -50,25 +50,33 @@ class LatenessSpec:
 
 @dataclass(frozen=True)
 class LatenessPlans:
-    """Bucket edges for the arrival-order scans and for the window-index scan."""
+    """Bucket edges for the arrival-order scans and the window-index scan, and the highest event time."""
 
     seq: BucketPlan
     reach: BucketPlan
+    max_ts: int | None = None
 
 
-def plan_lateness(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",)) -> LatenessPlans:
-    """Both bucket plans from one aggregate over the records (a single small action)."""
+def plan_lateness(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order: Sequence[str] = ("seq",),
+                  windows: tuple[int | None, int | None] = (None, None)) -> LatenessPlans:
+    """Both bucket plans from one aggregate over the records (a single small action).
+
+    ``windows`` widens the window-index range to cover windows carried from
+    earlier input (their lowest and highest start).
+    """
     row = records.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi"), F.count(F.lit(1)).alias("n"),
                       F.min("ts_ms").alias("t0"), F.max("ts_ms").alias("t1")).first()
     seq = bucket_sizing(row["lo"], row["hi"], row["n"])
+    size = spec.size_ms
+    lows, highs = [], []
     if row["n"]:
-        size = spec.size_ms
-        low = (row["t0"] - (size - 1) - spec.delay_ms) // size
-        high = row["t1"] // size
-        reach = bucket_sizing(-high, -low, 2 * row["n"])
-    else:
-        reach = BucketPlan(0, 1)
-    return LatenessPlans(seq, reach)
+        lows.append((row["t0"] - (size - 1) - spec.delay_ms) // size)
+        highs.append(row["t1"] // size)
+    if windows[0] is not None:
+        lows.append(windows[0] // size)
+        highs.append(windows[1] // size)
+    reach = bucket_sizing(-max(highs), -min(lows), 2 * (row["n"] or 1)) if lows else BucketPlan(0, 1)
+    return LatenessPlans(seq, reach, row["t1"])
 
 
 def track_watermark(records: DataFrame, delay_ms: int = DELAY_MS, order: Sequence[str] = ("seq",),
@@ -209,7 +217,10 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
                   .withColumn("first", F.lit(None).cast(batch.schema["b_first"].dataType))
                   .withColumn("closed", F.lit(False)))
     merged = merged.join(just_closed, on="window_start_ms", how="left")
-    max_ts = records.agg(F.max("ts_ms")).scalar()
+    if plans is not None:
+        max_ts = F.lit(plans.max_ts).cast("bigint")
+    else:
+        max_ts = cls.agg(F.max("ts_ms")).scalar()
     if carried_max_ts is not None:
         max_ts = F.greatest(max_ts, carried_max_ts)
     watermark = max_ts - F.lit(spec.delay_ms)

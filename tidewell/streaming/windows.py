@@ -91,17 +91,18 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
     carried_max = max_row["max_ts"] if max_row is not None else None
     carried_max_col = F.lit(carried_max).cast("bigint") if carried_max is not None else None
 
-    classified = lt.classify_lateness(records, spec, carried_max_ts=carried_max_col)
+    span = carried.agg(F.min("window_start_ms"), F.max("window_start_ms")).first()
+    plans = lt.plan_lateness(records, spec, windows=(span[0], span[1]))
+    classified = lt.classify_lateness(records, spec, carried_max_ts=carried_max_col, plan=plans.seq)
     write_batch(classified, paths.classified, batch_id)
     classified = spark.read.parquet(batch_path(paths.classified, batch_id))
     emissions, open_windows = lt.advance_windows(records, spec, carried=carried, carried_max_ts=carried_max_col,
-                                                 final=False, classified=classified)
+                                                 final=False, classified=classified, plans=plans)
     write_batch(emissions.select(*lt.EMISSION_COLUMNS), paths.emissions, batch_id)
     emitted = spark.read.parquet(batch_path(paths.emissions, batch_id))
     write_batch(emission_log(emitted), paths.log, batch_id, fmt="text", column="line")
     write_batch(open_windows.select(*STATE_SCHEMA.fieldNames()), paths.state, batch_id)
-    batch_max = classified.agg(F.max("ts_ms").alias("m")).first()["m"]
-    known = [v for v in (carried_max, batch_max) if v is not None]
+    known = [v for v in (carried_max, plans.max_ts) if v is not None]
     new_max = max(known) if known else None
     write_batch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), paths.progress, batch_id)
 
