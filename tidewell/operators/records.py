@@ -4,7 +4,7 @@ A record is ``(seq, word, ts_ms, cnt)``: ``seq`` is arrival order (unique and
 increasing), ``word`` the key, ``ts_ms`` the event time in epoch milliseconds
 and ``cnt`` a signed 32-bit increment.  Malformed lines never reach the
 operators; :func:`parse_rejects` lists them instead, and ``strict=True`` fails
-the job on the first one as the original line parser did.
+the job on the first one, for feeds that must be clean.
 """
 
 from __future__ import annotations

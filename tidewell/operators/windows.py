@@ -41,8 +41,8 @@ def window_sum(records: DataFrame, size_ms: int = WINDOW_MS, key: str = "word",
     """Per key and window: 64-bit ``total`` of ``cnt`` and the first-arrived ``first_ts_ms``.
 
     ``first_ts_ms`` is the event time of the record earliest in ``order``, not the
-    smallest event time.  ``wrap`` reduces totals to 32-bit ints as the original
-    integer sums did.
+    smallest event time.  ``wrap`` reduces totals to 32-bit ints with two's-complement
+    wrapping, for consumers that store totals as int.
     """
     windowed = tumbling_windows(records, size_ms, labels=False)
     out = (windowed.groupBy(key, "window_start_ms")

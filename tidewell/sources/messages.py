@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The original producer's message text: "Hello, this is message number {n}".
+# Default message text, "Hello, this is message number {n}" in Chinese.
 DEFAULT_TEMPLATE = "你好，这是第{n}条数据"
 DEFAULT_KEY = "Message"
 PLACEHOLDER = "{n}"

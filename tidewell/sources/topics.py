@@ -19,8 +19,8 @@ from tidewell.functions.text import decode_utf8
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Producer settings of the original publisher: wait for all replicas, never
-# retry, and batch up to 16,384 bytes per partition.
+# Producer settings: wait for all replicas, never retry, and batch up to
+# 16,384 bytes per partition.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "0", "kafka.batch.size": "16384"}
 
 # Spark's Kafka source spells the reset positions as these offsets.
@@ -68,7 +68,7 @@ def starting_offsets_json(topic: str, positions: DataFrame) -> str:
 
 
 def kafka_writer_options(servers: str, topic: str) -> dict[str, str]:
-    """Options for ``write.format("kafka")`` with the original producer settings."""
+    """Options for ``write.format("kafka")`` with the producer settings above."""
     return {"kafka.bootstrap.servers": servers, "topic": topic, **PRODUCER_OPTIONS}
 
 
