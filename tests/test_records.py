@@ -11,6 +11,7 @@ from tidewell.operators import records as rc
 from tidewell.plans import feed_queries as fq
 
 
+# Lines made up for the tests: each well-formed one with its expected record, then malformed ones.
 GOOD = [
     ("a,1000,2", ("a", 1000, 2)),
     ("a,1000,2,x", ("a", 1000, 2)),
