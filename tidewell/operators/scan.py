@@ -10,6 +10,10 @@ computes the same prefix sums, minima and maxima in two distributed passes:
    buckets of a key gives what came before the bucket, which is joined back
    and combined with the in-bucket prefix.
 
+With a key, only keys holding more rows than one bucket's width are cut into
+buckets; the rest stay whole, so the per-bucket table has about one row per
+key plus the hot keys' buckets, not one row per (key, bucket) pair.
+
 Bucket edges come from one aggregate over the order column (a single small
 action) and enter the plan as literals.  Because the order column's leading field is
 unique (or nearly so), a bucket of width ``w`` holds at most about ``w`` rows,
@@ -98,7 +102,20 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     keys = list(partition_by)
     plan = plan or plan_buckets(df, order[0])
     temp = [f"_v{i}" for i in range(len(aggs))]
-    staged = df.withColumn("_b", plan.bucket(F.col(order[0])))
+    bucket = plan.bucket(F.col(order[0]))
+    if keys:
+        # Only keys with more rows than one bucket's width are split into seq
+        # buckets; every other key fits one window partition as it is.  There
+        # are at most (rows / width) such keys, so the list of their 64-bit
+        # hashes is broadcast; a hash collision only splits a key that did not
+        # need it, which gives the same result.
+        key_hash = F.xxhash64(*[F.col(k) for k in keys])
+        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") > F.lit(plan.width))
+               .select(key_hash.alias("_kh")).dropDuplicates(["_kh"]).withColumn("_hot", F.lit(True)))
+        df = df.withColumn("_kh", key_hash).join(F.broadcast(hot), on="_kh", how="left").drop("_kh")
+        bucket = F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("bigint"))
+    staged = df.withColumn("_b", bucket)
     for name, agg in zip(temp, aggs):
         staged = staged.withColumn(name, agg.value)
     staged = staged.repartition(*keys, "_b")
@@ -128,5 +145,5 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     joined = scanned.join(prior, on=[*keys, "_b"], how="inner")
     for name, agg in zip(temp, aggs):
         joined = joined.withColumn(agg.out, _combine(agg.how, F.col(f"{name}_in"), F.col(f"{name}_p")))
-    drop = ["_b", *temp, *[f"{n}_in" for n in temp], *[f"{n}_p" for n in temp]]
+    drop = ["_b", "_hot", *temp, *[f"{n}_in" for n in temp], *[f"{n}_p" for n in temp]]
     return joined.drop(*drop)
