@@ -102,3 +102,16 @@ def test_tumbling_windows_round_down(spark):
     got = [(r["window_start_ms"], r["window_end_ms"], r["start_text"]) for r in wn.tumbling_windows(neg).orderBy("seq").collect()]
     assert got == [(-3000, 0, "1969-12-31 23:59:57.000"), (0, 3000, "1970-01-01 00:00:00.000"),
                    (3000, 6000, "1970-01-01 00:00:03.000")]
+
+
+def test_user_window_function_reproduces_window_sum(spark):
+    import pandas as pd
+    from tidewell.operators import user_functions as uf
+
+    def summary(key, rows):
+        return pd.DataFrame({"word": [key[0]], "window_start_ms": [key[1]], "total": [int(rows["cnt"].sum())],
+                             "first_ts_ms": [int(rows["ts_ms"].iloc[0])]})
+
+    got = uf.apply_window(records(spark), summary, "word string, window_start_ms long, total long, first_ts_ms long")
+    want = wn.window_sum(records(spark)).select("word", "window_start_ms", "total", "first_ts_ms")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
