@@ -19,7 +19,7 @@ from tidewell.operators import running as rn
 from tidewell.operators import windows as wn
 from tidewell.operators.scan import Agg, ordered_scan
 from tidewell.session import fresh_dir, join_path
-from tidewell.sinks.files import write_log, write_table
+from tidewell.sinks.files import stage_table, write_log, write_table
 from tidewell.sources import messages as msg
 from tidewell.sources.tables import table
 from tidewell.sources.topics import decoded, distinct_records
@@ -167,12 +167,15 @@ def topic_parse_rejects(spark: SparkSession, root: str, topic: str = TOPIC) -> D
 
 def topic_running_sum(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame:
     """Running per-word totals over a topic's records in arrival order."""
-    return rn.running_sum(_topic_records(spark, root, topic))
+    return rn.running_sum(stage_table(_topic_records(spark, root, topic), "topic-records"))
 
 
 def topic_window_updates(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame:
     """Window emissions with late re-emission over a topic's records in arrival order."""
-    return lt.window_updates(_topic_records(spark, root, topic))
+    records = stage_table(_topic_records(spark, root, topic), "topic-records")
+    plans = lt.plan_lateness(records)
+    classified = stage_table(lt.classify_lateness(records, plan=plans.seq), "topic-classified")
+    return lt.window_updates(None, classified=classified, plans=plans)
 
 
 def generate_messages(spark: SparkSession, root: str, n: int = 30, topic: str = MESSAGE_TOPIC) -> DataFrame:
