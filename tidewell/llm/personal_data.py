@@ -34,6 +34,11 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def is_octet(part: str) -> bool:
+    part = part.lstrip("0")
+    return len(part) < 4 and int(part or 0) <= 255
+
+
 def digits_of(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
@@ -55,7 +60,7 @@ def emails(text: str):
 def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     """Certain personal data by kind and start."""
     found = [("email", *span) for span in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := p.lstrip("0")) < 4 and int(p or 0) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(is_octet, m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = digits_of(m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):
