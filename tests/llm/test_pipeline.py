@@ -10,7 +10,7 @@ from tests.conftest import scale_dir
 
 def test_stages_keep_columns_and_clean_documents(spark):
     docs = spark.read.parquet(os.path.join(scale_dir(), "documents.parquet"))
-    odd = docs.limit(1).select(F.explode(F.array(F.lit(-5), F.lit(-6), F.lit(None))).cast("long").alias("doc_id"),
+    odd = docs.limit(1).select(F.expr("explode(array(-5L, -6L, null)) as doc_id"),
                                F.lit(None).cast("string").alias("text"), "lang", "source", "n_chars")
     docs, counts = docs.union(odd), []
     for name, stage in STAGES[:-1]:
