@@ -59,11 +59,12 @@ def _describe(size):
 
 
 def _count(size):
-    """Add each text's counts per group."""
+    """Add each text's counts per group and its band keys."""
     def run(frames):
         for frame in frames:
-            frame["counts"] = [np.bincount((shingle_set(bytes(d).lower(), size) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                               .astype("<u4").tobytes() for d in frame["data"]]
+            sets = [shingle_set(bytes(d).lower(), size) for d in frame["data"]]
+            frame["counts"] = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
+            frame["keys"] = [_bands(s).tobytes() for s in sets]
             yield frame
     return run
 
@@ -94,6 +95,9 @@ class CountTree:
         return self.order[at]
 
 
+MEMBER = ("cell", "node", "component", "probe", "counts", "keys")
+
+
 def _runs(frames):
     """The rows of each block, which arrive next to each other but may span frames."""
     held = None
@@ -101,26 +105,29 @@ def _runs(frames):
         frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
         block = frame["block"].to_numpy()
         edges = np.flatnonzero(block[1:] != block[:-1]) + 1
-        columns = [frame[c].to_numpy() for c in ("node", "component", "probe", "counts")]
+        columns = [frame[c].to_numpy() for c in MEMBER]
         for a, b in zip(np.concatenate(([0], edges[:-1])), edges):
             yield [c[a:b] for c in columns]
         held = frame.iloc[edges[-1] if len(edges) else 0:]
     if held is not None and len(held):
-        yield [held[c].to_numpy() for c in ("node", "component", "probe", "counts")]
+        yield [held[c].to_numpy() for c in MEMBER]
 
 
 def _search_blocks(percent):
-    """Pairs of different components between each block's points and its probes."""
+    """Pairs of different components between each block's points and its probes, each from the first cell it shares."""
     def run(frames):
         pairs: set[tuple[int, int]] = set()
-        for node, part, probe, counts in _runs(frames):
+        for cell, node, part, probe, counts, keys in _runs(frames):
             held, asked = np.flatnonzero(~probe), np.flatnonzero(probe)
             if len(held) and len(asked):
                 points = np.frombuffer(b"".join(counts), "<u4").reshape(-1, GROUPS).astype(np.int64)
-                tree = CountTree(points[held])
+                tree, bands = CountTree(points[held]), np.frombuffer(b"".join(keys), np.int64).reshape(-1, BANDS)
                 for i in asked:
                     near = held[tree.search(points[i], percent)]
-                    pairs.update((min(node[i], x), max(node[i], x)) for x in node[near[part[near] != part[i]]].tolist())
+                    near = near[part[near] != part[i]]
+                    first = (bands[near] == bands[i]).argmax(axis=1)
+                    near = near[bands[i][first] == cell[0]]
+                    pairs.update((min(node[i], x), max(node[i], x)) for x in node[near].tolist())
             if len(pairs) > 100_000:
                 yield pd.DataFrame(list(pairs), columns=["a", "b"])
                 pairs = set()
@@ -173,7 +180,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     cells = stage_table(cells.join(shared, "cell").distinct(), "near-cells")
     wanted = cells.select("node").distinct().join(sets.select("node", "doc_key"), "node").hint("shuffle_hash")
     texts = rows.select("doc_key", "data").join(wanted, "doc_key").select("node", "data")
-    texts = stage_table(texts.mapInPandas(_count(size), "node long, data binary, counts binary"), "near-texts")
+    texts = stage_table(texts.mapInPandas(_count(size), "node long, data binary, counts binary, keys binary"), "near-texts")
 
     tested = stage_table(cells.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "near-hubs")
     links = stage_table(_verified(tested, texts, size, percent), "near-links")
@@ -189,7 +196,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     points = left.select("*", every, F.lit(False).alias("probe")).withColumn("block", F.xxhash64("cell", "own", "other"))
     probes = left.where("component != main").select("*", every, F.lit(True).alias("probe")).withColumn("block", F.xxhash64("cell", "other", "own"))
-    dealt = points.union(probes).select("block", "node", "component", "probe").join(texts.select("node", "counts"), "node")
+    dealt = points.union(probes).select("block", "cell", "node", "component", "probe").join(texts.select("node", "counts", "keys"), "node")
     near = dealt.repartition("block").sortWithinPartitions("block").mapInPandas(_search_blocks(percent), "a long, b long")
     near = stage_table(near.distinct().join(tested, ["a", "b"], "left_anti"), "near-pairs")
     if not near.isEmpty():
