@@ -38,8 +38,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(certain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(certain).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+    def counted(kind):
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(joined(certain).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
