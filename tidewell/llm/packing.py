@@ -9,12 +9,17 @@ sequence closes first when another must open.
 
 from __future__ import annotations
 
+import functools
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+# Before a comma or full stop that ends a word, where every tokenizer here starts a new token.
+MARK = re.compile(rb"(?<=[a-z])(?=[,.](?:\s|$))")
 PACKER_TOKENS = 1 << 24
 
 
@@ -23,7 +28,8 @@ class WordTokenizer:
 
     The tokenizers this serves never join characters across white space, so a
     text's ids are those of its words in order; each distinct word is encoded once
-    and its ids are kept as little-endian 32-bit integers.
+    and its ids are kept as little-endian 32-bit integers.  The tokenizer lower-cases,
+    so words are told apart in lower case, unless a control string may be among them.
     """
 
     def __init__(self, path: str):
@@ -32,6 +38,8 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, data: bytes) -> bytes:
+        if b"<|" not in data:
+            data = MARK.sub(b" ", data.lower())
         words = data.split()  # at ASCII white space
         known = self.known
         missing = list({w for w in words if w not in known})
@@ -45,6 +53,12 @@ class WordTokenizer:
         return b"".join([known[w] for w in words])
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that the next task finds the words it knows."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for every document of ``docs``.
 
@@ -57,7 +71,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, en
     end = np.array([end_id], "<u4").tobytes()
 
     def run(frames):
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for frame in frames:
             out = []
             for doc_id, data in zip(frame["doc_id"], frame["data"]):
