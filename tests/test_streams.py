@@ -68,7 +68,7 @@ def test_running_stream_with_restart_and_replayed_batch(spark, scratch):
 def test_running_stream_equals_table_on_real_feed(spark, scratch):
     from tests.conftest import scale_dir
     from tidewell.plans import feed_queries as fq
-    paths = rs.run_running_job(spark, scale_dir(), os.path.join(scratch, "work"), pattern="feed_lines.parquet")
+    paths = rs.run_running_job(spark, scale_dir(), os.path.join(scratch, "work"), pattern="feed_lines.parque[t]")
     stream = rs.history(spark, paths).select(*rn.RUNNING_COLUMNS)
     table = fq.running_sum(spark, scale_dir())
     assert stream.exceptAll(table).count() == 0 and table.exceptAll(stream).count() == 0

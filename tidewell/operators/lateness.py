@@ -39,6 +39,9 @@ EMISSION_COLUMNS = ["word", "window_start_ms", "window_end_ms", "total", "first_
 OPEN_WINDOW_COLUMNS = ["word", "window_start_ms", "total", "first", "closed"]
 
 
+WINDOWS_PER_BUCKET = 100_000
+
+
 @dataclass(frozen=True)
 class LatenessSpec:
     """Window size, allowed lateness and watermark delay, in milliseconds."""
@@ -53,7 +56,7 @@ class LatenessPlans:
     """Bucket edges for the arrival-order scans and the window-index scan, and the highest event time."""
 
     seq: BucketPlan
-    reach: BucketPlan
+    reach: BucketPlan  # distinct window indexes, so the width bounds a bucket whatever the outliers
     max_ts: int | None = None
 
 
@@ -75,7 +78,7 @@ def plan_lateness(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order
     if windows[0] is not None:
         lows.append(windows[0] // size)
         highs.append(windows[1] // size)
-    reach = bucket_sizing(-max(highs), -min(lows), 2 * (row["n"] or 1)) if lows else BucketPlan(0, 1)
+    reach = BucketPlan(-max(highs), WINDOWS_PER_BUCKET) if lows else BucketPlan(0, 1)
     return LatenessPlans(seq, reach, row["t1"])
 
 
@@ -292,17 +295,16 @@ def key_reconciliation(classified: DataFrame) -> DataFrame:
                  F.sum("w").cast("bigint").alias("windows")))
 
 
-def arrival_lateness(classified: DataFrame, arrivals: DataFrame, unit: str = "hour") -> DataFrame:
+def arrival_lateness(classified: DataFrame, unit: str = "hour") -> DataFrame:
     """Per wall-clock arrival period: record counts by status and how far records trailed the watermark.
 
-    ``arrivals`` maps ``seq`` to ``received_at``.  ``max_behind_ms`` is the
+    ``classified`` also has ``received_at``.  ``max_behind_ms`` is the
     largest ``watermark - ts_ms`` among the period's records (NULL when none
-    was behind).  Both inputs are joined on ``seq``, which is unique.
+    was behind).
     """
     status = F.col("status")
     behind = F.col("watermark_ms") - F.col("ts_ms")
-    joined = classified.join(arrivals.select("seq", "received_at"), on="seq")
-    return (joined.groupBy(F.date_trunc(unit, F.col("received_at")).alias("arrival_period"))
+    return (classified.groupBy(F.date_trunc(unit, F.col("received_at")).alias("arrival_period"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum((status == "on_time").cast("bigint")).alias("on_time"),
                  F.sum((status == "late").cast("bigint")).alias("late"),

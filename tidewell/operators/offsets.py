@@ -71,9 +71,9 @@ def start_positions(records: DataFrame, commits: DataFrame, topic: str, group: s
 
 def read_from(records: DataFrame, topic: str, positions: DataFrame) -> DataFrame:
     """Distinct records of ``topic`` at or after each partition's ``start_offset``."""
-    mine = distinct_records(records, topic)
     starts = F.broadcast(positions.select("partition", "start_offset"))
-    return mine.join(starts, on="partition").filter(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    wanted = records.join(starts, on="partition").filter(F.col("offset") >= F.col("start_offset"))
+    return distinct_records(wanted.select(records.columns), topic)
 
 
 def new_commits(read: DataFrame, group: str) -> DataFrame:

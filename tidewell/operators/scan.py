@@ -36,10 +36,14 @@ MAX_BUCKETS = 1_000_000
 
 @dataclass(frozen=True)
 class BucketPlan:
-    """Contiguous equal-width buckets over one integer column: ``(value - lo) div width``."""
+    """Contiguous equal-width buckets over one integer column: ``(value - lo) div width``.
+
+    ``rows`` is how many rows a bucket holds on average; a key with more is split.
+    """
 
     lo: int
     width: int
+    rows: int = 1
 
     def bucket(self, value: Column) -> Column:
         return F.floor((value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
@@ -52,7 +56,7 @@ def bucket_sizing(lo: int | None, hi: int | None, n: int, target_rows: int = TAR
         return BucketPlan(0, 1)
     buckets = max(min_buckets, min(max_buckets, -(-n // target_rows)))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return BucketPlan(int(lo), int(width))
+    return BucketPlan(int(lo), int(width), -(-n // buckets))
 
 
 def plan_buckets(df: DataFrame, column: Column | str, target_rows: int = TARGET_ROWS_PER_BUCKET,
@@ -104,14 +108,14 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     temp = [f"_v{i}" for i in range(len(aggs))]
     bucket = plan.bucket(F.col(order[0]))
     if keys:
-        # Only keys with more rows than one bucket's width are split into seq
+        # Only keys with more rows than an average bucket are split into seq
         # buckets; every other key fits one window partition as it is.  There
-        # are at most (rows / width) such keys, so the list of their 64-bit
+        # are fewer such keys than buckets, so the list of their 64-bit
         # hashes is broadcast; a hash collision only splits a key that did not
         # need it, which gives the same result.
         key_hash = F.xxhash64(*[F.col(k) for k in keys])
         hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > F.lit(plan.width))
+               .filter(F.col("_n") > F.lit(plan.rows))
                .select(key_hash.alias("_kh")).dropDuplicates(["_kh"]).withColumn("_hot", F.lit(True)))
         df = df.withColumn("_kh", key_hash).join(F.broadcast(hot), on="_kh", how="left").drop("_kh")
         bucket = F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("bigint"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.parsing import strip_one_cr
 from tidewell.functions.render import log_line, record_text
 from tidewell.functions.timefmt import format_epoch_ms
 from tidewell.operators import count_windows as cw
@@ -187,5 +188,5 @@ def emission_log(emissions: DataFrame) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of arrival: on-time, late and dropped counts and the worst lag behind the watermark."""
-    arrivals = table(spark, root, "feed_lines").select("seq", "received_at")
-    return lt.arrival_lateness(classified(spark, root), arrivals)
+    feed = table(spark, root, "feed_lines").select("seq", "received_at", strip_one_cr(F.col("value")).alias("line"))
+    return lt.arrival_lateness(lt.classify_lateness(rc.parse_records(feed, keep=("received_at",)), SPEC))

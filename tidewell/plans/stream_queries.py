@@ -20,14 +20,14 @@ from tidewell.operators import running as rn
 from tidewell.operators import user_functions as uf
 from tidewell.plans import feed_queries as fq
 from tidewell.session import fresh_dir, join_path
-from tidewell.sinks.custom import foreach_batch
 from tidewell.sinks.files import stage_table, write_log, write_table
 from tidewell.sources.feed import stream_feed
 from tidewell.streaming import count_windows as cws
 from tidewell.streaming import running as rs
 from tidewell.streaming import windows as ws
 
-FEED_FILE = "feed_lines.parquet"
+# A glob, because a file stream takes a single file only through one.
+FEED_FILE = "feed_lines.parque[t]"
 SPEC = lt.LatenessSpec()
 
 
@@ -98,9 +98,8 @@ def count_window_sum_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_sum_stream_native(spark: SparkSession, root: str) -> DataFrame:
-    """Window sums with Spark's own watermark; windows still open at the end are not emitted."""
-    out = ws.run_native_window_sum(spark, root, fresh_dir(spark, "native-windows"), pattern=FEED_FILE)
-    return spark.read.parquet(out)
+    """Window sums with Spark's own watermark, as they stand at the end of the feed."""
+    return ws.run_native_window_sum(spark, root, fresh_dir(spark, "native-windows"), pattern=FEED_FILE)
 
 
 def _normalised_key(batch: pd.DataFrame) -> pd.DataFrame:
@@ -152,16 +151,21 @@ def stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_with_output(spark: SparkSession, root: str, work: str, output, max_files_per_trigger: int | None = None,
+                    pattern: str | None = FEED_FILE) -> None:
+    """Run the window job and hand ``output`` each batch's emissions, then the final flush as batch -1."""
+    paths = ws.run_window_job(spark, root, work, pattern=pattern, spec=SPEC, output=output,
+                              max_files_per_trigger=max_files_per_trigger)
+    output(ws.flush_windows(spark, paths, SPEC), -1)
+
+
 def custom_sink(spark: SparkSession, root: str) -> DataFrame:
     """Window emissions of the feed handed to user output code (here: JSON files per batch)."""
     work = fresh_dir(spark, "custom-sink")
     out = join_path(work, "json")
-    records = rc.parse_records(rc.read_lines(stream_feed(spark, root, FEED_FILE)))
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        emissions = lt.window_updates(batch, SPEC)
+    def handler(emissions: DataFrame, batch_id: int) -> None:
         emissions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").json(join_path(out, f"batch={batch_id}"))
 
-    writer = records.writeStream.option("checkpointLocation", join_path(work, "checkpoint")).trigger(availableNow=True)
-    foreach_batch(writer, handler).start().awaitTermination()
+    run_with_output(spark, root, work, handler)
     return spark.read.schema(ws.EMISSION_SCHEMA + ", batch_id long").json(join_path(out, "batch=*"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.parsing import parsed_line
+from tidewell.functions.parsing import parsed_line, strip_one_cr
 from tidewell.functions.render import log_line
 from tidewell.operators import lateness as lt
 from tidewell.operators import offsets as of
@@ -135,7 +135,7 @@ def topic_lines(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame
 
 def _typed(lines: DataFrame) -> DataFrame:
     """Well-formed ``word,timestamp,count`` values of topic records, keeping their other columns."""
-    return (lines.withColumn("p", parsed_line(F.col("line"))).filter(F.col("line").isNotNull() & F.col("p.ok"))
+    return (lines.withColumn("p", parsed_line(strip_one_cr(F.col("line")))).filter(F.col("line").isNotNull() & F.col("p.ok"))
             .withColumn("word", F.col("p.word")).withColumn("ts_ms", F.col("p.ts_ms"))
             .withColumn("cnt", F.col("p.cnt")).drop("p"))
 
@@ -160,7 +160,7 @@ def topic_window_sum(spark: SparkSession, root: str, topic: str = TOPIC) -> Data
 
 def topic_parse_rejects(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame:
     lines = topic_lines(spark, root, topic)
-    return (lines.select("partition", "offset", F.col("line").alias("value_text"), parsed_line(F.col("line")).alias("p"))
+    return (lines.select("partition", "offset", F.col("line").alias("value_text"), parsed_line(strip_one_cr(F.col("line"))).alias("p"))
             .filter(F.col("value_text").isNull() | ~F.col("p.ok"))
             .select("partition", "offset", "value_text"))
 
@@ -178,28 +178,23 @@ def topic_window_updates(spark: SparkSession, root: str, topic: str = TOPIC) ->
     return lt.window_updates(None, classified=classified, plans=plans)
 
 
-def generate_messages(spark: SparkSession, root: str, n: int = 30, topic: str = MESSAGE_TOPIC) -> DataFrame:
-    """Numbered messages shaped like the ones already in ``topic``."""
-    existing = decoded(distinct_records(table(spark, root, "topic_records"), topic))
-    return msg.generate_messages(spark, n, msg.template_of(existing))
-
-
 def publish(spark: SparkSession, root: str, messages: DataFrame, topic: str, work: str) -> DataFrame:
-    """Append messages to a stored copy of the topic's log and return the published rows.
+    """Append messages to the topic's log in ``work`` and return the published rows.
+
+    Only the new records are written; they go on from the offsets of the stored log.
 
     With a broker, the same rows go to :func:`tidewell.sources.topics.write_kafka`
     with the producer settings of ``kafka_writer_options``.
     """
     log = table(spark, root, "topic_records").filter(F.col("topic") == F.lit(topic))
     new = msg.as_topic_records(messages, topic)
-    appended = msg.append_to_log(log, new, topic)
-    write_table(log.unionByName(appended.drop("message_no")), join_path(work, "topic_log"))
-    write_table(appended, join_path(work, "published"))
-    return spark.read.parquet(join_path(work, "published"))
+    appended = join_path(work, "topic_log")
+    msg.append_to_log(log, new, topic).write.mode("append").parquet(appended)
+    return spark.read.parquet(appended)
 
 
 def write_topic(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC) -> DataFrame:
-    published = publish(spark, root, generate_messages(spark, root, topic=topic), topic, fresh_dir(spark, "write-topic"))
+    published = publish(spark, root, msg.generate_messages(spark), topic, fresh_dir(spark, "write-topic"))
     return published.select("message_no", "key", "value", "topic")
 
 

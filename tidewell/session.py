@@ -9,7 +9,6 @@ a cluster an unset folder is an error rather than a silent machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,13 +78,3 @@ def join_path(root: str, *parts: str) -> str:
     return path
 
 
-def local_path(path: str) -> str | None:
-    """The plain file-system path behind a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,9 +1,7 @@
 """Numbered test messages for a topic, and a Parquet-backed topic log to publish to.
 
 Messages are made on the executors from ``spark.range``: message ``i`` is the
-template with ``i`` in place of its placeholder, all under one key.  When no
-template is given, it is taken from the target topic itself: the most common
-shape of its values with the message number masked out.
+template with ``i`` in place of its placeholder, all under one key.
 """
 
 from __future__ import annotations
@@ -17,35 +15,14 @@ DEFAULT_KEY = "Message"
 PLACEHOLDER = "{n}"
 
 
-def generate_messages(spark: SparkSession, n: int = 30, template: str | DataFrame = DEFAULT_TEMPLATE,
+def generate_messages(spark: SparkSession, n: int = 30, template: str = DEFAULT_TEMPLATE,
                       key: str = DEFAULT_KEY) -> DataFrame:
-    """``(message_no, key, value)`` for message numbers 1 to ``n``.
-
-    ``template`` is a text with one ``{n}`` placeholder, or a one-row DataFrame
-    with a ``template`` column (for example from :func:`template_of`).
-    """
+    """``(message_no, key, value)`` for message numbers 1 to ``n``; ``template`` holds one ``{n}``."""
     numbers = spark.range(1, n + 1).select(F.col("id").cast("int").alias("message_no"))
-    if isinstance(template, DataFrame):
-        numbers = numbers.crossJoin(F.broadcast(template.select("template").limit(1)))
-        text = F.col("template")
-    else:
-        text = F.lit(template)
-    value = F.replace(text, F.lit(PLACEHOLDER), F.col("message_no").cast("string"))
+    value = F.replace(F.lit(template), F.lit(PLACEHOLDER), F.col("message_no").cast("string"))
     return numbers.select("message_no", F.lit(key).alias("key"), value.alias("value"))
 
 
-def template_of(values: DataFrame, column: str = "value_text", fallback: str = DEFAULT_TEMPLATE) -> DataFrame:
-    """The most common value shape with its first number replaced by the placeholder.
-
-    Returns one row with ``template``; ``fallback`` if no value carries a number.
-    """
-    shapes = (values.filter(F.col(column).rlike("[0-9]"))
-              .select(F.regexp_replace(F.col(column), r"^([^0-9]*)[0-9]+", r"$1\{n\}").alias("template"))
-              .groupBy("template").agg(F.count(F.lit(1)).alias("n")))
-    best = shapes.agg(F.max_by("template", F.struct("n", "template")).alias("template"))
-    return best.select(F.coalesce(F.col("template"), F.lit(fallback)).alias("template"))
-
-
 def as_topic_records(messages: DataFrame, topic: str) -> DataFrame:
     """Messages as publishable rows: key and value as UTF-8 bytes, with the topic."""
     return messages.select("message_no", F.encode(F.col("key"), "UTF-8").alias("key"),
@@ -57,7 +34,7 @@ def append_to_log(log: DataFrame, new: DataFrame, topic: str) -> DataFrame:
 
     A record goes to partition ``pmod(hash(key), partitions)`` of the topic's
     existing partition count (1 for an empty topic) and takes the next offsets
-    there in ``message_no`` order.  Existing records are left as they are.
+    there in ``message_no`` order, stamped with the time of appending (type 1).  Existing records are left as they are.
     """
     mine = log.filter(F.col("topic") == F.lit(topic))
     ends = mine.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
@@ -70,4 +47,4 @@ def append_to_log(log: DataFrame, new: DataFrame, topic: str) -> DataFrame:
     return (placed.join(F.broadcast(ends), on="partition", how="left")
             .withColumn("offset", F.coalesce(F.col("next_offset"), F.lit(0)) + F.row_number().over(order) - 1)
             .select("key", "value", "topic", "partition", "offset",
-                    F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "message_no"))
+                    F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"), "message_no"))

@@ -11,44 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.session import join_path
 
 
-# Columns every query of a table reads, used to spread a table's scan without
-# defeating column pruning.
-SPREAD_KEYS = {
-    "feed_lines": ("seq",),
-    "topic_records": ("topic", "partition", "offset"),
-    "events": ("event_id",),
-    "offset_commits": ("commit_id",),
-}
-
-
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<root>/<name>.parquet``, spread over the cluster's cores.
-
-    Parquet splits only at row-group boundaries, so a table written as a few
-    large row groups scans in a few tasks and every operator before the first
-    shuffle would run there.  Such a scan is spread over the default
-    parallelism by a hash of the table's key columns (deterministic, so a
-    retried task sees the same rows, and the scan still reads only the columns
-    a query needs); a scan that already yields that many tasks is left as it is.
-    """
-    df = spark.read.parquet(join_path(root, f"{name}.parquet"))
-    return spread(df, SPREAD_KEYS.get(name, ()))
-
-
-def spread(df: DataFrame, keys=()) -> DataFrame:
-    """Repartition ``df`` over the default parallelism when its scan yields fewer tasks.
-
-    With ``keys`` the rows are hash-partitioned on them, otherwise round-robin.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
-def table_path(root: str, name: str) -> str:
-    return join_path(root, f"{name}.parquet")
+    """The table ``name`` stored as ``<root>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(join_path(root, f"{name}.parquet"))

@@ -78,8 +78,12 @@ def _initialise(spark: SparkSession, paths: WindowJobPaths) -> None:
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: WindowJobPaths,
-                  spec: lt.LatenessSpec) -> None:
-    """Emit one micro-batch's window results and store the state the next batch needs."""
+                  spec: lt.LatenessSpec, output=None) -> None:
+    """Emit one micro-batch's window results and store the state the next batch needs.
+
+    ``output(emissions, batch_id)`` also receives them; a batch repeated after a
+    failure is handed over again under the same id.
+    """
     write_batch(lines, paths.batches, batch_id)
     staged = spark.read.parquet(batch_path(paths.batches, batch_id))
     write_batch(parse_rejects(staged), paths.rejects, batch_id)
@@ -100,6 +104,8 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
                                                  final=False, classified=classified, plans=plans)
     write_batch(emissions.select(*lt.EMISSION_COLUMNS), paths.emissions, batch_id)
     emitted = spark.read.parquet(batch_path(paths.emissions, batch_id))
+    if output:
+        output(emitted, batch_id)
     write_batch(emission_log(emitted), paths.log, batch_id, fmt="text", column="line")
     write_batch(open_windows.select(*STATE_SCHEMA.fieldNames()), paths.state, batch_id)
     known = [v for v in (carried_max, plans.max_ts) if v is not None]
@@ -108,13 +114,14 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
 
 
 def run_window_job(spark: SparkSession, source: str, work: str, pattern: str | None = None,
-                   max_files_per_trigger: int | None = None, spec: lt.LatenessSpec = lt.LatenessSpec()) -> WindowJobPaths:
+                   max_files_per_trigger: int | None = None, spec: lt.LatenessSpec = lt.LatenessSpec(),
+                   output=None) -> WindowJobPaths:
     """Process every feed file now in folder ``source`` and stop, without the end-of-input flush."""
     paths = WindowJobPaths(work)
     _initialise(spark, paths)
     lines = read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
     query = (lines.writeStream.option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(lambda batch, batch_id: process_batch(spark, batch, batch_id, paths, spec))
+             .foreachBatch(lambda batch, batch_id: process_batch(spark, batch, batch_id, paths, spec, output))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return paths
@@ -151,8 +158,7 @@ def native_window_sum(records: DataFrame, size: str = "3 seconds", delay: str =
     The engine has a single delay, so it is set to the allowed lateness minus
     one millisecond: a record at ``start + size + lateness - 1`` closes the
     window, as the exact mode does.  Results differ from the exact mode in
-    documented ways: the watermark moves per micro-batch, and in append mode
-    each window is emitted once, after it closes.
+    one documented way: the watermark moves per micro-batch.
     """
     timed = with_event_time(records).withWatermark("event_time", delay)
     return (timed.groupBy("word", F.window("event_time", size).alias("w"))
@@ -162,12 +168,17 @@ def native_window_sum(records: DataFrame, size: str = "3 seconds", delay: str =
 
 
 def run_native_window_sum(spark: SparkSession, source: str, work: str, pattern: str | None = None,
-                          max_files_per_trigger: int | None = None) -> str:
-    """Run :func:`native_window_sum` over the feed files now in ``source`` into a Parquet sink."""
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run :func:`native_window_sum` over the feed files now in ``source``; every window's newest sum.
+
+    Each micro-batch writes the windows it changed, so windows still open at the end are there too.
+    """
     records = parse_records(read_lines(stream_feed(spark, source, pattern, max_files_per_trigger)))
     out = join_path(work, "windows")
-    query = (native_window_sum(records).writeStream.outputMode("append").format("parquet")
-             .option("path", out).option("checkpointLocation", join_path(work, "checkpoints", "native"))
+    query = (native_window_sum(records).writeStream.outputMode("update")
+             .foreachBatch(lambda batch, batch_id: write_batch(batch, out, batch_id)).option("checkpointLocation", join_path(work, "checkpoints", "native"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return out
+    newest = F.max_by(F.struct("window_end_ms", "total", "first_ts_ms"), "batch_id").alias("w")
+    return read_batches(spark, out, keep_batch_id=True).groupBy("word", "window_start_ms").agg(newest).select(
+        "word", "window_start_ms", "w.*")
