@@ -10,6 +10,7 @@ sequence closes first when another must open.
 from __future__ import annotations
 
 import functools
+import os
 import re
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 # Before a comma or full stop that ends a word, where every tokenizer here starts a new token.
 MARK = re.compile(rb"(?<=[a-z])(?=[,.](?:\s|$))")
 PACKER_TOKENS = 1 << 24
@@ -33,9 +34,29 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a run of letters
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: those of letters alone in one text, cut where each ends, the others one by one."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [i for i, t in enumerate(texts) if t.isalpha()]
+        joined = " ".join([texts[i] for i in plain])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+        if len(ends) == len(plain):
+            data, at = ids.tobytes(), 0
+            for i, end in zip(plain, ends.tolist()):
+                self.known[words[i]] = data[at:end]
+                at = end
+        rest = [i for i, w in enumerate(words) if w not in self.known]
+        for i, coded in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+            self.known[words[i]] = np.array(coded.ids, "<u4").tobytes()
 
     def encode(self, data: bytes) -> bytes:
         if b"<|" not in data:
@@ -47,9 +68,7 @@ class WordTokenizer:
             if len(known) > CACHED_WORDS:
                 known.clear()
                 missing = list(set(words))
-            texts = [w.decode("utf-8", "replace") for w in missing]
-            for word, coded in zip(missing, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
+            self._learn(missing)
         return b"".join([known[w] for w in words])
 
 
