@@ -3,9 +3,10 @@
 import random
 import re
 
-from tidewell.llm.personal_data import emails, find_personal_data, fixed_forms, luhn
+from tidewell.llm.personal_data import IP, emails, find_personal_data, fixed_forms, luhn
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+ADDRESS = re.compile(r"[0-9]+(\.[0-9]+){3}")
 SCHEMA = "doc_id long, text string, value string"
 
 
@@ -16,6 +17,14 @@ def test_emails_equal_the_plain_pattern():
         assert list(emails(text)) == [m.span() for m in EMAIL.finditer(text)], text
 
 
+def test_addresses_equal_the_plain_pattern_and_long_digit_runs_stay_linear():
+    rng = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rng.choices("0129..a ", k=rng.randrange(25)))
+        assert [m.span() for m in IP.finditer(text)] == [m.span() for m in ADDRESS.finditer(text)], text
+    assert not list(IP.finditer("7" * 2_000_000))
+
+
 def test_fixed_forms():
     text = "é 4111 1111 1111 1111, 4111-1111-1111-1112 255.1.2.3 256.1.2.3 0.0.0.0001 +1 (743) 555-3824 +12 a@b.c"
     got = [(k, text[a:b]) for k, a, b in fixed_forms(text)]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tidewell.sinks.files import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Tried only where a run of digits begins, so that long runs stay linear.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
