@@ -10,7 +10,7 @@ READ_LINES_SQL = r"""
 SELECT seq, regexp_replace(value, '\r$', '') AS line FROM feed_lines
 """
 
-_RECORDS = r"""
+RECORDS_CTE = r"""
 WITH lines AS (SELECT seq, regexp_replace(value, '\r$', '') AS line FROM feed_lines),
 fields AS (SELECT seq, line, string_split(line, ',') AS f FROM lines),
 checked AS (
@@ -22,7 +22,7 @@ checked AS (
 records AS (SELECT seq, word, ts_ms, cnt FROM checked WHERE n >= 3 AND ts_ms IS NOT NULL AND cnt IS NOT NULL)
 """
 
-_CLASSIFIED = _RECORDS + r""",
+CLASSIFIED_CTE = RECORDS_CTE + r""",
 marked AS (
   SELECT *, ts_ms - (((ts_ms % 3000) + 3000) % 3000) AS window_start_ms,
          max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms
@@ -33,9 +33,9 @@ classified AS (
   FROM marked)
 """
 
-PARSE_RECORDS_SQL = _RECORDS + "SELECT seq, word, ts_ms, cnt FROM records"
+PARSE_RECORDS_SQL = RECORDS_CTE + "SELECT seq, word, ts_ms, cnt FROM records"
 
-PARSE_REJECTS_SQL = _RECORDS + r"""
+PARSE_REJECTS_SQL = RECORDS_CTE + r"""
 SELECT seq, line, CASE
   WHEN line = '' THEN 'empty line'
   WHEN n < 3 THEN 'missing field'
@@ -46,57 +46,57 @@ SELECT seq, line, CASE
 FROM checked WHERE NOT (n >= 3 AND ts_ms IS NOT NULL AND cnt IS NOT NULL)
 """
 
-FORMAT_RECORDS_SQL = _RECORDS + r"""
+FORMAT_RECORDS_SQL = RECORDS_CTE + r"""
 SELECT seq, 'WordWithCount{word=''' || word || ''', count=' || cnt || ',sum=null,timestamp=' || ts_ms || '}' AS text
 FROM records
 """
 
-LOG_SINK_SQL = _RECORDS + r"""
+LOG_SINK_SQL = RECORDS_CTE + r"""
 SELECT seq, '================value=WordWithCount{word=''' || word || ''', count=' || cnt
             || ',sum=null,timestamp=' || ts_ms || '}' AS line
 FROM records
 """
 
-TRACK_WATERMARK_SQL = _CLASSIFIED + "SELECT seq, word, ts_ms, watermark_ms FROM classified"
+TRACK_WATERMARK_SQL = CLASSIFIED_CTE + "SELECT seq, word, ts_ms, watermark_ms FROM classified"
 
-TUMBLING_WINDOWS_SQL = _CLASSIFIED + r"""
+TUMBLING_WINDOWS_SQL = CLASSIFIED_CTE + r"""
 SELECT seq, word, ts_ms, window_start_ms, window_start_ms + 3000 AS window_end_ms,
        strftime(make_timestamp(window_start_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS start_text,
        strftime(make_timestamp((window_start_ms + 3000) * 1000), '%Y-%m-%d %H:%M:%S.%g') AS end_text
 FROM classified
 """
 
-CLASSIFY_LATENESS_SQL = _CLASSIFIED + """
+CLASSIFY_LATENESS_SQL = CLASSIFIED_CTE + """
 SELECT seq, word, ts_ms, cnt, window_start_ms, watermark_ms, status FROM classified
 """
 
-DROPPED_RECORDS_SQL = _CLASSIFIED + """
+DROPPED_RECORDS_SQL = CLASSIFIED_CTE + """
 SELECT seq, word, ts_ms, cnt, window_start_ms, watermark_ms FROM classified WHERE status = 'dropped'
 """
 
-KEY_TOTALS_SQL = _RECORDS + """
+KEY_TOTALS_SQL = RECORDS_CTE + """
 SELECT word, count(*) AS records, CAST(sum(cnt) AS BIGINT) AS total FROM records GROUP BY word
 """
 
-WINDOW_SUM_SQL = _CLASSIFIED + """
+WINDOW_SUM_SQL = CLASSIFIED_CTE + """
 SELECT word, window_start_ms, window_start_ms + 3000 AS window_end_ms, CAST(sum(cnt) AS BIGINT) AS total,
        arg_min(ts_ms, seq) AS first_ts_ms
 FROM classified GROUP BY word, window_start_ms
 """
 
-WINDOW_SUM_WRAPPED_SQL = _CLASSIFIED + """
+WINDOW_SUM_WRAPPED_SQL = CLASSIFIED_CTE + """
 SELECT word, window_start_ms, window_start_ms + 3000 AS window_end_ms,
        CAST((((CAST(sum(cnt) AS HUGEINT) + 2147483648) % 4294967296 + 4294967296) % 4294967296) - 2147483648 AS INTEGER) AS total,
        arg_min(ts_ms, seq) AS first_ts_ms
 FROM classified GROUP BY word, window_start_ms
 """
 
-FIELD_SUM_SQL = _CLASSIFIED + """
+FIELD_SUM_SQL = CLASSIFIED_CTE + """
 SELECT word, window_start_ms, CAST(sum(cnt) AS BIGINT) AS cnt, arg_min(ts_ms, seq) AS ts_ms
 FROM classified GROUP BY word, window_start_ms
 """
 
-_CHUNKS = _RECORDS + """,
+_CHUNKS = RECORDS_CTE + """,
 numbered AS (SELECT *, (row_number() OVER (PARTITION BY word ORDER BY seq) - 1) AS position,
                     count(*) OVER (PARTITION BY word) AS n_word FROM records),
 chunks AS (SELECT word, CAST(position // 3 AS BIGINT) AS chunk, count(*) AS n, CAST(sum(cnt) AS BIGINT) AS total,
@@ -113,7 +113,7 @@ SELECT word, count(*) AS pending_records, CAST(sum(cnt) AS BIGINT) AS pending_to
 FROM numbered WHERE position >= n_word - (n_word % 3) GROUP BY word
 """
 
-_RUNNING = _RECORDS + """,
+_RUNNING = RECORDS_CTE + """,
 running AS (SELECT seq, word, cnt, CAST(sum(cnt) OVER (PARTITION BY word ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total,
                    ts_ms FROM records)
 """
@@ -135,12 +135,12 @@ SELECT r.seq, r.word, r.cnt, CAST(r.total + coalesce(s.total, 0) AS BIGINT) AS t
 FROM running r LEFT JOIN saved_totals s ON r.word = s.word
 """
 
-TOTALS_AS_OF_SQL = _RECORDS + """
+TOTALS_AS_OF_SQL = RECORDS_CTE + """
 SELECT word, CAST(sum(cnt) AS BIGINT) AS total, count(*) AS records, max(seq) AS last_seq
 FROM records WHERE seq <= (SELECT floor((min(seq) + max(seq)) / 2) FROM feed_lines) GROUP BY word
 """
 
-_UPDATES = _CLASSIFIED + """,
+_UPDATES = CLASSIFIED_CTE + """,
 accepted AS (SELECT * FROM classified WHERE status <> 'dropped'),
 on_time AS (SELECT word, window_start_ms, CAST(sum(cnt) AS BIGINT) AS total, arg_min(ts_ms, seq) AS first_ts_ms
             FROM accepted WHERE status = 'on_time' GROUP BY word, window_start_ms),
@@ -175,14 +175,14 @@ SELECT word, window_start_ms, emit_seq, status,
 FROM updates
 """
 
-WINDOW_FINAL_TOTALS_SQL = _CLASSIFIED + """
+WINDOW_FINAL_TOTALS_SQL = CLASSIFIED_CTE + """
 SELECT word, window_start_ms, window_start_ms + 3000 AS window_end_ms, CAST(sum(cnt) AS BIGINT) AS total,
        arg_min(ts_ms, seq) AS first_ts_ms,
        max(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) + sum(CASE WHEN status = 'late' THEN 1 ELSE 0 END) AS emissions
 FROM classified WHERE status <> 'dropped' GROUP BY word, window_start_ms
 """
 
-LATENESS_SUMMARY_SQL = _CLASSIFIED + """
+LATENESS_SUMMARY_SQL = CLASSIFIED_CTE + """
 SELECT word, window_start_ms,
        sum(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) AS on_time_records,
        sum(CASE WHEN status = 'late' THEN 1 ELSE 0 END) AS late_records,
@@ -191,7 +191,7 @@ SELECT word, window_start_ms,
 FROM classified GROUP BY word, window_start_ms
 """
 
-KEY_RECONCILIATION_SQL = _CLASSIFIED + """
+KEY_RECONCILIATION_SQL = CLASSIFIED_CTE + """
 SELECT word, CAST(sum(cnt) AS BIGINT) AS input_total,
        CAST(coalesce(sum(CASE WHEN status <> 'dropped' THEN cnt END), 0) AS BIGINT) AS accepted_total,
        CAST(coalesce(sum(CASE WHEN status = 'dropped' THEN cnt END), 0) AS BIGINT) AS dropped_total,
@@ -206,7 +206,7 @@ SELECT seq, word, cnt, total, ts_ms,
 FROM running
 """
 
-FINAL_KEY_STATE_SQL = _RECORDS + """
+FINAL_KEY_STATE_SQL = RECORDS_CTE + """
 SELECT word, CAST(sum(cnt) AS BIGINT) AS total, max(seq) AS last_seq FROM records GROUP BY word
 """
 
@@ -267,7 +267,7 @@ UNION ALL
 SELECT word, window_start_ms, window_start_ms + 3000, total, first_ts_ms, 'late', seq FROM late WHERE status = 'late'
 """
 
-ARRIVAL_LATENESS_SQL = _CLASSIFIED + """
+ARRIVAL_LATENESS_SQL = CLASSIFIED_CTE + """
 SELECT date_trunc('hour', f.received_at) AS arrival_period, count(*) AS records,
        sum(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) AS on_time,
        sum(CASE WHEN status = 'late' THEN 1 ELSE 0 END) AS late,

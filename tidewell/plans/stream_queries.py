@@ -21,7 +21,7 @@ from tidewell.operators import user_functions as uf
 from tidewell.plans import feed_queries as fq
 from tidewell.session import fresh_dir, join_path
 from tidewell.sinks.files import stage_table, write_log, write_table
-from tidewell.sources.feed import stream_feed
+from tidewell.sources.feed import stream_feed, stream_text_lines
 from tidewell.streaming import count_windows as cws
 from tidewell.streaming import running as rs
 from tidewell.streaming import windows as ws
@@ -76,6 +76,20 @@ def running_job_stream(spark: SparkSession, root: str) -> DataFrame:
     return rn.with_log_line(rs.history(spark, paths)).select("seq", "word", "cnt", "total", "ts_ms", "line")
 
 
+def text_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Both jobs as streams over a folder of text files whose lines carry their arrival number as fourth field.
+
+    Returns every log line with its job (``window`` or ``running``) and ``seq``.
+    """
+    work = fresh_dir(spark, "text-feed-job")
+    lines = stream_text_lines(spark, folder)
+    windows = ws.run_window_job(spark, lines, join_path(work, "windows"), spec=SPEC)
+    ws.flush_windows(spark, windows, SPEC)
+    totals = rs.run_running_job(spark, lines, join_path(work, "running"))
+    emitted = fq.emission_log(ws.emissions(spark, windows)).select(F.lit("window").alias("job"), F.col("emit_seq").alias("seq"), "line")
+    return emitted.unionByName(rn.with_log_line(rs.history(spark, totals)).select(F.lit("running").alias("job"), "seq", "line"))
+
+
 def running_sum_stream(spark: SparkSession, root: str) -> DataFrame:
     paths = rs.run_running_job(spark, root, fresh_dir(spark, "running-sum-stream"), pattern=FEED_FILE,
                                with_log=False)

@@ -79,15 +79,16 @@ class RunningJobPaths:
         return join_path(self.work, "checkpoints", "rejects")
 
 
-def run_running_job(spark: SparkSession, source: str, work: str, pattern: str | None = None,
+def run_running_job(spark: SparkSession, source: str | DataFrame, work: str, pattern: str | None = None,
                     max_files_per_trigger: int | None = None, with_log: bool = True) -> RunningJobPaths:
     """Process every feed file now in folder ``source`` and stop; a later call resumes from the checkpoint.
 
+    ``source`` may also be a stream of ``(seq, line)``.
     Writes the history (running-total rows), the log lines and the rejected
     lines under ``work``.
     """
     paths = RunningJobPaths(work)
-    lines = read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
+    lines = source if isinstance(source, DataFrame) else read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
 
     def write_history(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, paths.history, batch_id)

@@ -113,13 +113,16 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
     write_batch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), paths.progress, batch_id)
 
 
-def run_window_job(spark: SparkSession, source: str, work: str, pattern: str | None = None,
+def run_window_job(spark: SparkSession, source: str | DataFrame, work: str, pattern: str | None = None,
                    max_files_per_trigger: int | None = None, spec: lt.LatenessSpec = lt.LatenessSpec(),
                    output=None) -> WindowJobPaths:
-    """Process every feed file now in folder ``source`` and stop, without the end-of-input flush."""
+    """Process every feed file now in folder ``source`` and stop, without the end-of-input flush.
+
+    ``source`` may also be a stream of ``(seq, line)``.
+    """
     paths = WindowJobPaths(work)
     _initialise(spark, paths)
-    lines = read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
+    lines = source if isinstance(source, DataFrame) else read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
     query = (lines.writeStream.option("checkpointLocation", paths.checkpoint)
              .foreachBatch(lambda batch, batch_id: process_batch(spark, batch, batch_id, paths, spec, output))
              .trigger(availableNow=True).start())
