@@ -122,6 +122,13 @@ def _first_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col("ts_ms").alias("ts"))
 
 
+def _first_record(order: Sequence[str]) -> Column:
+    """The smallest :func:`_first_key` of a group; a single order column needs no struct buffer, so Spark can hash."""
+    if len(order) > 1:
+        return F.min(_first_key(order))
+    return F.struct(F.min(order[0]).alias("o0"), F.min_by("ts_ms", order[0]).alias("ts"))
+
+
 def closing_seq(records: DataFrame, windows: DataFrame, spec: LatenessSpec,
                 order: Sequence[str] = ("seq",), plan: BucketPlan | None = None) -> DataFrame:
     """For each ``window_start_ms`` in ``windows``: ``emit_seq``, the first record that closes it.
@@ -166,7 +173,7 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
     on_time = accepted.filter(F.col("status") == "on_time")
 
     batch_on_time = (on_time.groupBy("word", "window_start_ms")
-                     .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), F.min("_first").alias("b_first")))
+                     .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), _first_record(order).alias("b_first")))
     if carried is not None:
         waiting = (carried.filter(~F.col("closed"))
                    .select("word", "window_start_ms", F.col("total").alias("c_total"), F.col("first").alias("c_first")))
@@ -209,7 +216,7 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
         return emissions, None
 
     batch = (accepted.groupBy("word", "window_start_ms")
-             .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), F.min("_first").alias("b_first"),
+             .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), _first_record(order).alias("b_first"),
                   F.max(F.col("status") == "late").alias("b_late")))
     just_closed = closers.filter(F.col("emit_seq").isNotNull()).select("window_start_ms", F.lit(True).alias("b_closed"))
     merged = batch
@@ -248,10 +255,10 @@ def window_updates(records: DataFrame | None, spec: LatenessSpec = LatenessSpec(
 def window_final_totals(classified: DataFrame, spec: LatenessSpec = LatenessSpec(),
                         order: Sequence[str] = ("seq",)) -> DataFrame:
     """Per window with accepted records: final total, first event time and emission count."""
-    accepted = classified.filter(F.col("status") != "dropped").withColumn("_first", _first_key(order))
+    accepted = classified.filter(F.col("status") != "dropped")
     return (accepted.groupBy("word", "window_start_ms")
             .agg(F.sum(F.col("cnt").cast("bigint")).alias("total"),
-                 F.min("_first").getField("ts").alias("first_ts_ms"),
+                 _first_record(order).getField("ts").alias("first_ts_ms"),
                  (F.max((F.col("status") == "on_time").cast("bigint"))
                   + F.sum((F.col("status") == "late").cast("bigint"))).alias("emissions"))
             .select("word", "window_start_ms", (F.col("window_start_ms") + F.lit(spec.size_ms)).alias("window_end_ms"),

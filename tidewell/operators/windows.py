@@ -60,7 +60,5 @@ def field_sum(records: DataFrame, field: str = "cnt", size_ms: int = WINDOW_MS,
     The result has the record's own shape: ``field`` holds the 64-bit sum.
     """
     windowed = tumbling_windows(records, size_ms, labels=False)
-    first = F.min_by(F.struct(*[F.col(c) for c in keep]), order_key(order)).alias("_first")
-    out = (windowed.groupBy(key, "window_start_ms")
-           .agg(F.sum(F.col(field).cast("bigint")).alias(field), first))
-    return out.select(key, "window_start_ms", field, *[F.col(f"_first.{c}").alias(c) for c in keep])
+    first = [F.min_by(c, order_key(order)).alias(c) for c in keep]
+    return windowed.groupBy(key, "window_start_ms").agg(F.sum(F.col(field).cast("bigint")).alias(field), *first)
