@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.tables import bound_batches
 from tidewell.llm.words import windows, word_hashes
 
 BLOCK_WORDS = 2_000_000
@@ -120,6 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_tile: int = 5,
     ``min_tile`` words are no evidence and are left out.  Repeated rows are each
     reported.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, {FOUND}"
 

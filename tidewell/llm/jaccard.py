@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.components import connected_components
+from tidewell.llm.tables import bound_batches
 from tidewell.llm.words import mix, shingle_set
 from tidewell.sinks.files import stage_table
 
@@ -168,6 +169,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     no shingles and link with nothing.  Repeated rows are each returned, other
     columns ignored; an empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", F.col("text").cast("binary").alias("data"))
     described = stage_table(rows.mapInPandas(

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.llm.tables import bound_batches
+
 STRETCH = 256
 NEW = np.int32(1 << 30)  # marks a transition that starts a phrase
 GROUP_BYTES = 8 << 20
@@ -162,6 +164,7 @@ def predict_language(docs: DataFrame, parser: CrossParser, text: Column | str =
     language.  ``score`` is how many phrases fewer than the second-best language it
     needed, as a share (0 for ``und``).  Equal counts go to the first in name order.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(parser)
 
     @F.pandas_udf("lang_pred string, score double")

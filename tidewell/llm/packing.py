@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.tables import bound_batches
+
 CACHED_WORDS = 600_000
 # Before a comma or full stop that ends a word, where every tokenizer here starts a new token.
 MARK = re.compile(rb"(?<=[a-z])(?=[,.](?:\s|$))")
@@ -87,6 +89,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, en
     ``tokenizer_path`` must be readable on every executor.  Other columns are ignored
     and repeated rows are kept.
     """
+    bound_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(frames):

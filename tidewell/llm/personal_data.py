@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.tables import bound_batches
 from tidewell.sinks.files import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -129,6 +130,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_support: int = 8, m
     learned ones never replace or overlap.  Null and empty texts have no spans;
     repeated rows each get their own.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, found array<struct<kind:string,start:int,end:int,value:string,near:string,wide:string>>"
 
