@@ -23,6 +23,8 @@ from tidewell.sinks.files import stage_table, write_log, write_table
 from tidewell.sources import messages as msg
 from tidewell.sources.tables import table
 from tidewell.sources.topics import decoded, distinct_records
+from tidewell.streaming.ingest import ingest_progress, run_topic_ingest
+from tidewell.streaming.topics import stream_records
 
 TOPIC = "test1"
 GROUP = "group_1"
@@ -111,6 +113,16 @@ def commit_offsets(spark: SparkSession, root: str, topic: str = TOPIC, group: st
     return spark.read.parquet(join_path(work, "offsets"))
 
 
+def topic_ingest_job(spark: SparkSession, root: str, topic: str = TOPIC, group: str = GROUP) -> DataFrame:
+    """Stream a topic from its start positions into tables of typed records and rejects; report each partition's progress."""
+    positions = stage_table(start_positions(spark, root, topic, group), "ingest-positions")
+    # The pattern fits a table stored as one file as well as a folder of files.
+    stream = stream_records(spark, join_path(root, "topic_records.parque[t]"))
+    paths = run_topic_ingest(stream, positions, topic, group, fresh_dir(spark, "topic-ingest"))
+    committed = of.committed_offsets(table(spark, root, "offset_commits"), group, topic)
+    return ingest_progress(spark, paths, positions, committed)
+
+
 def consumer_job(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, group: str = MESSAGE_GROUP,
                  limit: int = 30) -> DataFrame:
     """The first ``limit`` records from the group's commits (earliest otherwise), numbered from 1."""
