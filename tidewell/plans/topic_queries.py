@@ -22,7 +22,7 @@ from tidewell.session import fresh_dir, join_path
 from tidewell.sinks.files import stage_table, write_log, write_table
 from tidewell.sources import messages as msg
 from tidewell.sources.tables import table
-from tidewell.sources.topics import decoded, distinct_records
+from tidewell.sources.topics import RECORD_KEY, decoded, distinct_records
 from tidewell.streaming.ingest import ingest_progress, run_topic_ingest
 from tidewell.streaming.topics import stream_records
 
@@ -131,8 +131,11 @@ def consumer_job(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, gro
 
 
 def first_messages(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, n: int = 30) -> DataFrame:
-    records = decoded(distinct_records(table(spark, root, "topic_records"), topic))
-    return of.first_n(records, n).select("message_no", "partition", "offset", "key_text", "value_text")
+    records = table(spark, root, "topic_records").filter(F.col("topic") == F.lit(topic))
+    # Only the chosen records' values are decoded; the broadcast holds n rows.
+    head = of.first_n(records.select(RECORD_KEY).distinct(), n)
+    found = distinct_records(records.join(F.broadcast(head), RECORD_KEY))
+    return decoded(found).select("message_no", "partition", "offset", "key_text", "value_text")
 
 
 def every_nth(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, n: int = 5) -> DataFrame:
