@@ -20,9 +20,12 @@ from tidewell.sinks.files import stage_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; name the language of those without a label."""
-    found = predict_language(docs, fit_languages(docs)).where("lang_pred != 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter; name the language of those without a label.
+
+    If no row has a label to learn from, every language stays null.
+    """
+    found = predict_language(docs, fit_languages(docs)).where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert docs.where("text is null").count() == 0
 
 
+def test_documents_stay_without_any_label(spark):
+    rows = [(1, "Plain words."), (2, "été"), (3, None), (4, ""), (5, "12 !?")]
+    docs = spark.createDataFrame([(i, t, None, "web", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = dict(STAGES)["identify_language"](spark, docs, scale_dir()).collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "Plain words.", None), (2, "été", None)]
+
+
 def test_run_and_empty_table(spark):
     packed = run(spark, scale_dir())
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0 < packed.count()
