@@ -29,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen in an earlier document, and documents of which nothing is left."""
+    """Delete lines seen earlier in the corpus, and documents of which nothing is left."""
     return drop_repeated_lines(docs).where("lines_removed = 0 or text != ''").select(docs.columns)
 
 

@@ -38,5 +38,12 @@ def test_equals_direct_search(spark):
         assert all(r.n_chars == (7 if not r.lines_removed else len(r.text)) for r in got)
 
 
+def test_single_repeated_line_between_new_ones(spark):
+    passage = "one long passage on a single line " * 20
+    rows = [(1, f"a\n{passage}\nb"), (2, f"c\n{passage}\nd"), (3, f"{passage}\n\ne")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, rows[0][1], 0), (2, "c\nd", 1), (3, "\ne", 1)]
+
+
 def test_empty(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0

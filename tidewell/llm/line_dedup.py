@@ -1,8 +1,9 @@
-"""Removal of repeated runs of lines by winnowing, with built-in DataFrame functions only.
+"""Removal of repeated lines by winnowing, with built-in DataFrame functions only.
 
 Every window of ``window`` consecutive lines selects its smallest line hash as a
 fingerprint, so any run of that length that occurs twice has a fingerprint in
-common.  Fingerprints seen once are dropped; around the others the match is
+common.  A window of one line makes every line a fingerprint, which finds a
+repeated line between new ones too; longer windows pass over it.  Fingerprints seen once are dropped; around the others the match is
 extended both ways over the windows they stand for, and each window's first
 place in the corpus is found.  A window that has an earlier place is a repeat,
 and overlapping repeats form the longer run that is deleted.
@@ -45,7 +46,7 @@ def _without(lines: Column, repeated: Column) -> Column:
     return _with(_written(lines), rest)
 
 
-def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
+def repeated_lines(docs: DataFrame, window: int = 1) -> DataFrame:
     """``doc_key, repeated``: per document with repeats, the positions (from 0) among its written lines to delete.
 
     ``doc_key`` is the hash of ``doc_id`` and ``text``.  Documents come in the order
@@ -66,8 +67,8 @@ def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     return covered.groupBy("doc_key").agg(F.collect_set("at").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """``docs`` without the lines of every run of ``window`` or more that stands earlier in the corpus.
+def drop_repeated_lines(docs: DataFrame, window: int = 1) -> DataFrame:
+    """``docs`` without every line, or run of ``window`` lines or more, that stands earlier in the corpus.
 
     Adds ``lines_removed``, replacing a column of that name, and corrects
     ``n_chars`` where there is one.  The first place of a run stays; earlier means a

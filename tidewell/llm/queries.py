@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Documents less the runs of lines that an earlier document has."""
+    """Documents less the lines that stand earlier in the corpus."""
     return drop_repeated_lines(read_table(spark, root, "documents"))
 
 
