@@ -38,6 +38,13 @@ def test_sequences_are_gapless_and_full(spark):
     assert packed.sequence_id.nunique() <= 1.01 * packed.length.sum() / 2048 + 2
 
 
+def test_full_packer_wastes_little(spark):
+    rng = random.Random(6)
+    rows = [(i, 0, min(2048, int(rng.expovariate(1 / 700)) + 1)) for i in range(25_000)]  # about PACKER_TOKENS in all
+    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long")).toPandas()
+    assert len(packed) == len(rows) and packed.sequence_id.nunique() <= 1.02 * packed.length.sum() / 2048
+
+
 def test_fullest_bin_closes_first():
     bins, offsets = best_fit([6, 5, 7, 5, 4], 10, 2)
     assert bins.tolist() == [0, 1, 2, 1, 3] and offsets.tolist() == [0, 0, 0, 5, 0]

@@ -145,8 +145,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_bins: int = 1024,
 
     Every row has a ``length`` from 1 to ``capacity``.  Rows are dealt by a hash of
     their document and piece to packers of about ``packer_tokens`` tokens each, so
-    no task grows with the table, and each packer takes them from long to short.
-    The result depends only on the rows.  An empty table gives no rows.
+    no task grows with the table, and each packer takes them in the order of that
+    hash: long and short pieces arrive mixed, so short ones fill the gaps before a
+    sequence closes.  The result depends only on the rows.  An empty table gives no rows.
     """
     total = pieces.agg(F.sum("length")).first()[0] or 0
     packers = max(1, round(total / packer_tokens))
@@ -154,9 +155,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_bins: int = 1024,
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         packer = int(frame["_packer"].iloc[0])
-        frame = frame.drop(columns="_packer").sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
+        frame = frame.sort_values(["_hash", "doc_id", "piece", "length"]).drop(columns=["_packer", "_hash"])
         bins, frame["offset"] = best_fit(frame["length"].tolist(), capacity, open_bins)
         frame["sequence_id"] = bins * packers + packer
         return frame
 
-    return pieces.withColumn("_packer", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(packers))).groupBy("_packer").applyInPandas(pack, schema)
+    dealt = pieces.withColumn("_hash", F.xxhash64("doc_id", "piece")).withColumn("_packer", F.pmod("_hash", F.lit(packers)))
+    return dealt.groupBy("_packer").applyInPandas(pack, schema)
