@@ -62,10 +62,18 @@ def test_keeps_one_of_each_group_and_odd_rows(spark):
     same = "one two three four five six"
     rows = [(4, same), (2, same), (9, same + "!"), (5, None), (None, "x"), (2, same), (7, "")]
     docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA)
-    assert sorted((r.doc_id or 0) for r in keep_one_per_group(docs).collect()) == [0, 2, 2, 5, 7, 9]
+    assert sorted((r.doc_id or 0) for r in keep_one_per_group(docs).collect()) == [0, 2, 5, 7, 9]
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_keeps_one_of_repeated_rows_and_null_ids(spark):
+    same, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(None, same), (3, same), (3, same), (None, other), (None, other), (3, "a text of its own with id three"), (8, None), (8, None)]
+    docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA)
+    got = [(r[0], r[1]) for r in keep_one_per_group(docs).collect()]
+    assert sorted(got, key=repr) == sorted([rows[1], rows[3], *rows[5:]], key=repr)
+
+
 def test_tree_finds_every_point_within_the_bound():
     rng = np.random.default_rng(1)
     points = rng.poisson(3, (300, jaccard.GROUPS))

@@ -159,16 +159,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.join(first, "a").join(second, "b").mapInPandas(run, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    A document's set is its distinct ``size``-word shingles, ASCII letters in lower
-    case; a shorter text is one shingle.  Documents link when 100 times the shared
-    shingles reach ``percent`` times those of both, and ``component_id`` is the
-    smallest ``doc_id`` reachable by links.  Null texts and texts without words have
-    no shingles and link with nothing.  Repeated rows are each returned, other
-    columns ignored; an empty table gives no rows.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``similar_groups`` with ``doc_key``, the hash of ``doc_id`` and ``text``, and ``component``, null for texts without words."""
     bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", F.col("text").cast("binary").alias("data"))
@@ -206,15 +198,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
 
     named = sets.join(parts, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "component_id")
-    return described.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = named.join(smallest, "component").select("node", "component", "component_id")
+    return described.join(named, "node", "left").select(
+        "doc_key", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    A document's set is its distinct ``size``-word shingles, ASCII letters in lower
+    case; a shorter text is one shingle.  Documents link when 100 times the shared
+    shingles reach ``percent`` times those of both, and ``component_id`` is the
+    smallest ``doc_id`` reachable by links.  Null texts and texts without words have
+    no shingles and link with nothing.  Repeated rows are each returned, other
+    columns ignored; an empty table gives no rows.
+    """
+    return _grouped(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with only the document of the smallest ``doc_id`` of each group; equal rows count once.
+def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each group: that of the smallest ``doc_id``, a null one only if there is no other.
 
-    Documents without words belong to no group and stay.
+    Of rows with equal ``doc_id`` and ``text`` any one stays.  Documents without words
+    belong to no group and all stay.
     """
-    groups = similar_groups(docs, **options)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    grouped = _grouped(docs, size, percent).where("component is not null")
+    keys = stage_table(grouped.groupBy("doc_key", "doc_id", "component").agg(F.count("*").alias("n")), "near-keys")
+    best = keys.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("best"))
+    gone = keys.join(best.select("best.doc_key"), "doc_key", "left_anti").select(F.col("doc_key").alias("_key"))
+    kept = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(gone, "_key", "left_anti")
+    copied = keys.where("n > 1").select(F.col("doc_key").alias("_key"))
+    if not copied.isEmpty():
+        kept = kept.join(copied, "_key", "left_anti").unionByName(kept.join(copied, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(docs.columns)
