@@ -1,15 +1,12 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing.
-
-Every document is parsed against the texts of the documents before it.  The
-reference is cut into blocks at anchors: the smallest hash of ``ANCHOR`` words
-within each window of ``words`` words.  Equal passages have equal anchors wherever
-they stand, so a document's stretch between two anchors only has to be factored
-against the reference block of the same anchor.  Greedily, a factor is as many
-words as go on in one earlier document; windows that cross the boundary between
-two factors are looked up like all others, so no repeat is missed there.  Factors
-of at least ``words`` words are duplicate spans.
-
-Blocks meet in buckets of about ``BUCKET_WORDS`` words, as packed arrays.  Equal
+"""Removal of repeated passages by grouping equal windows of words.
+
+A window of ``words`` words is a repeat if a document with a smaller id has it too.
+Windows are dealt out by anchors: the smallest hash of ``ANCHOR`` words within each
+window.  Equal windows have equal anchors wherever they stand, so only those of one
+anchor have to be compared.  Neighbouring repeats with the same first document are
+returned as one span.
+
+Windows meet in buckets of about ``BUCKET_WORDS`` words, as packed arrays.  Equal
 stretches of one batch of documents are combined before that: only those of its
 first document travel.
 """
@@ -120,7 +117,7 @@ def _cut(words: int, buckets: int):
 
 
 def _factor(frame: pd.DataFrame) -> pd.DataFrame:
-    """Parse every stretch of one bucket against the blocks of its anchors in earlier documents."""
+    """Runs of windows of one bucket that an earlier document has."""
     def column(name, size):
         return np.concatenate([_values(x, size) for x in frame[name]])
     ids, starts, counts = column("ids", 8).view(np.int64), column("starts", 4).astype(np.int64), column("counts", 4).astype(np.int64)
