@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.llm.alignment import align_tokens, count_links, linked_ids, weigh_links, write_groups
+from tidewell.llm.byte_pairs import decode_ids, encode_texts
 from tidewell.llm.decontaminate import find_contamination
 from tidewell.llm.jaccard import similar_groups
 from tidewell.llm.language import fit_languages, predict_language
@@ -24,6 +26,13 @@ from tidewell.llm.topk import top_k
 from tidewell.sinks.files import stage_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +75,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
-    pieces = tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = tokenize_pieces(docs, tokenizer_file(TOKENIZER))
     return pack_pieces(stage_table(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))
 
 
@@ -90,3 +99,25 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Word counts and a digest of what stays of each document once repeated passages are gone."""
     kept = drop_repeated_passages(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as counts and digests."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    coded = decode_ids(encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens meet in every document, and how usual the linked pairs are in the whole corpus."""
+    aligned = write_groups(align_tokens(read_table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL)))
+
+    def size(column: str):
+        return F.size(column).cast("long")
+    links = stage_table(aligned.select(
+        "doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_last").alias("n_groups"), size("b_last").alias("n_links"),
+        F.when(F.size("a_ids") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        linked_ids("a").alias("a_ids"), linked_ids("b").alias("b_ids")), "token-links")
+    return weigh_links(links, count_links(links))
