@@ -20,6 +20,7 @@ from tidewell.llm.language_model import score_texts
 from tidewell.llm.line_dedup import drop_repeated_lines
 from tidewell.llm.packing import pack_pieces, tokenize_pieces
 from tidewell.llm.personal_data import KINDS, find_personal_data
+from tidewell.llm.ranked_search import search_documents
 from tidewell.llm.substring_dedup import drop_repeated_passages
 from tidewell.llm.tables import read_table
 from tidewell.llm.topk import top_k
@@ -101,6 +102,11 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def round_trips(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as counts and digests."""
     ranks = tokenizer_file(BYTE_RANKS)
