@@ -47,7 +47,7 @@ def direct(texts):
 
 def check(docs, texts):
     expected = direct(texts)
-    aligned = al.write_groups(al.align_tokens(docs, BYTES, PIECES)).cache()
+    aligned = al.align_tokens(docs, BYTES, PIECES).cache()
     for row in aligned.collect():
         a, b, groups, _ = expected[row.doc_id]
         assert (row.a_ids, row.b_ids) == (a, b)
@@ -64,7 +64,7 @@ def check(docs, texts):
 
 
 def test_odd_texts(spark):
-    texts = [*ODD, "▁", "a▁b", "twice over", "twice over", "a  b\n\n  c"]
+    texts = [*ODD, "▁", "a▁b", "twice over", "twice over", "a  b\n\n  c", "a\x01b \x01 c", "\x01"]
     check(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, a_ids int").repartition(3), texts)
 
 

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.byte_pairs import byte_pair_codec
-from tidewell.llm.subwords import WordCache, joined_bytes, lists, texts_of
+from tidewell.llm.subwords import WordCache, encode_joined, joined_bytes, lists, portions, texts_of
 from tidewell.llm.tables import bound_batches
 
 PAIRS_HELD = 2_000_000
 SPACE = "▁"  # stands for a space in pieces
+CONTROL = "\x01"  # no piece but its own byte holds it
 
 
 def read_byte_level(path: str) -> dict[bytes, int]:
@@ -59,7 +60,7 @@ def piece_codec(path: str) -> tuple[WordCache, pa.BinaryArray]:
         raise ValueError("a piece has a space after another character")
     tokens = [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
     parts = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+").findall
-    return WordCache(re.compile(f"  |{SPACE}"), parts, lambda words: processor.encode(words, num_threads=1)), pa.array(tokens, pa.binary())
+    return WordCache(re.compile(f"  |{SPACE}"), parts, lambda words: encode_joined(processor, words, CONTROL)), pa.array(tokens, pa.binary())
 
 
 @functools.lru_cache(maxsize=1)
@@ -89,14 +90,40 @@ def _kept(ids: pa.ListArray, keep: np.ndarray) -> pa.ListArray:
     return lists(np.where(keep, sizes, 0), ids.flatten().to_numpy()[np.repeat(keep, sizes)])
 
 
+def written_groups(a: pa.ListArray, b: pa.ListArray, a_last: pa.ListArray, b_last: pa.ListArray) -> pa.BinaryArray:
+    """Each document's groups as ``a1,a2|b1;a3|b2,b3``: both sides' ids in decimal.
+
+    The numbers of all documents are taken from one table in their final order, each with the sign before it.
+    """
+    sizes = [pc.list_value_length(x).to_numpy() for x in (a, b, a_last)]
+    starts = [np.concatenate(([0], np.cumsum(n)))[:-1] for n in sizes]
+    doc = np.repeat(np.arange(len(a)), sizes[2])
+    ends = [last.flatten().to_numpy() + start[doc] + 1 for last, start in ((a_last, starts[0]), (b_last, starts[1]))]
+    counts = [np.diff(end, prepend=0) for end in ends]  # of each group; groups follow each other without gaps
+    group = [np.repeat(np.arange(len(doc)), n) for n in counts]
+    before = [np.concatenate(([0], end)) for end in ends]
+    place = [np.arange(len(group[0])) + before[1][group[0]], np.arange(len(group[1])) + before[0][group[1] + 1]]
+    ids = [x.flatten().to_numpy() for x in (a, b)]
+    top = max([0, *(int(x.max()) + 1 for x in ids if len(x))])
+    order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+    for side, sign in ((0, 1), (1, 2)):
+        signs = np.zeros(len(ids[side]), np.int64)
+        signs[before[side][:-1]] = sign
+        order[place[side]] = ids[side] + signs * top
+    order[starts[0][sizes[0] > 0] + starts[1][sizes[0] > 0]] += 2 * top  # a document's first number has no sign
+    signed = pa.array([f"{sign}{i}".encode() for sign in (",", ";", "|", "") for i in range(top)], pa.binary())
+    return joined_bytes(signed, lists(sizes[0] + sizes[1], order))
+
+
 def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
-    """``doc_id, a_ids, b_ids, a_last, b_last`` for every row of ``docs``.
+    """``doc_id, a_ids, b_ids, a_last, b_last, groups`` for every row of ``docs``.
 
     ``a_ids`` are the ids of a space and the text under the byte-level vocabulary in
     ``bytes_path``, ``b_ids`` those of the text under the SentencePiece model in
     ``pieces_path``, which adds that space itself.  Strings of special tokens are plain
     text.  Where tokens of both sides end at the same byte, a group ends; ``a_last`` and
-    ``b_last`` hold the places, from 0, of each group's last tokens.
+    ``b_last`` hold the places, from 0, of each group's last tokens.  ``groups`` is the
+    text form of :func:`written_groups`.
 
     A text that is null, empty or not reproduced byte for byte by both sides has empty
     lists.  Other columns are ignored and repeated rows are kept.  Both paths must be
@@ -106,7 +133,7 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a_words, a_bytes), (b_words, b_bytes) = _codecs(bytes_path, pieces_path)
-        for batch in batches:
+        for batch in portions(batches):
             texts = [" " + text for text in texts_of(batch)]
             whole = pa.array([text.encode() for text in texts], pa.binary())
             a, b = a_words.encode(texts), b_words.encode(texts)
@@ -117,45 +144,12 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
             doc = met["doc"].to_numpy()
             groups = np.bincount(doc, minlength=len(a)).astype(np.int32)
             last = [lists(groups, (met[side].to_numpy() - ids.offsets.to_numpy()[doc]).astype(np.int32)) for side, ids in (("a", a), ("b", b))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), a, b, *last], ["doc_id", "a_ids", "b_ids", "a_last", "b_last"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), a, b, *last, written_groups(a, b, *last)],
+                                             ["doc_id", "a_ids", "b_ids", "a_last", "b_last", "groups"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>")
-
-
-def written_groups(a: pa.ListArray, b: pa.ListArray, a_last: pa.ListArray, b_last: pa.ListArray) -> pa.BinaryArray:
-    """Each document's groups as ``a1,a2|b1;a3|b2,b3``: both sides' ids in decimal.
-
-    The numbers of all documents are taken from one table in their final order, each with the sign before it.
-    """
-    sizes = [pc.list_value_length(x).to_numpy() for x in (a, b, a_last)]
-    starts = [np.concatenate(([0], np.cumsum(n)))[:-1] for n in sizes]
-    doc = np.repeat(np.arange(len(a)), sizes[2])
-    ends = [last.flatten().to_numpy() + start[doc] + 1 for last, start in ((a_last, starts[0]), (b_last, starts[1]))]
-    counts = [np.diff(end, prepend=0) for end in ends]  # of each group; groups follow each other without gaps
-    group = [np.repeat(np.arange(len(doc)), n) for n in counts]
-    before = [np.concatenate(([0], end)) for end in ends]
-    place = [np.arange(len(group[0])) + before[1][group[0]], np.arange(len(group[1])) + before[0][group[1] + 1]]
-    ids = [x.flatten().to_numpy() for x in (a, b)]
-    top = max([0, *(int(x.max()) + 1 for x in ids if len(x))])
-    order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
-    for side, sign in ((0, 1), (1, 2)):
-        signs = np.zeros(len(ids[side]), np.int64)
-        signs[before[side][:-1]] = sign
-        order[place[side]] = ids[side] + signs * top
-    order[starts[0][sizes[0] > 0] + starts[1][sizes[0] > 0]] += 2 * top  # a document's first number has no sign
-    signed = pa.array([f"{sign}{i}".encode() for sign in (",", ";", "|", "") for i in range(top)], pa.binary())
-    return joined_bytes(signed, lists(sizes[0] + sizes[1], order))
-
-
-def write_groups(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``groups``: the text form that :func:`written_groups` gives, as bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("groups", written_groups(*(batch.column(c) for c in ("a_ids", "b_ids", "a_last", "b_last"))))
-
-    return aligned.mapInArrow(run, aligned.select("*").schema.add("groups", "binary"))
+        run, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>, groups binary")
 
 
 def linked_ids(side: str) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.subwords import WordCache, joined_bytes, texts_of
+from tidewell.llm.subwords import WordCache, encode_joined, joined_bytes, portions, texts_of
 from tidewell.llm.tables import bound_batches
 
 # The split pattern that belongs to byte-level vocabularies of this family.
@@ -68,13 +68,14 @@ def byte_pair_codec(ranks: dict[bytes, int], pattern: str = PATTERN) -> tuple[Wo
     processor = SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
     parts = regex.compile(pattern).findall
 
-    def learn(words: list[str]) -> Iterator[list[int]]:
+    def learn(words: list[str]) -> list[bytes]:
         cut = [[part.encode() for part in parts(word)] for word in words]
         new = list(set().union(*cut))
-        pieces = as_characters(BORDER.join(new)).split(as_characters(BORDER)) if new else []
+        pieces = as_characters(BORDER.join(new)).split(as_characters(BORDER))
+        ids = dict(zip(new, encode_joined(processor, pieces, " ")))
         # A part that is a token itself is that token, whatever its merges would give.
-        ids = {part: [ranks[part]] if part in ranks else found for part, found in zip(new, processor.encode(pieces, num_threads=1))}
-        return (ids[word[0]] if len(word) == 1 else [i for part in word for i in ids[part]] for word in cut)
+        ids |= {part: ranks[part].to_bytes(4, "little") for part in new if part in ranks}
+        return [b"".join([ids[part] for part in word]) for word in cut]
 
     tokens = pa.array([as_bytes(processor.id_to_piece(i)) for i in range(len(ranks))], pa.binary())
     # A space after other white space may belong to it.
@@ -99,7 +100,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, _ = _codec(ranks_path, pattern)
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words.encode(texts_of(batch))], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.alignment import align_tokens, count_links, linked_ids, weigh_links, write_groups
+from tidewell.llm.alignment import align_tokens, count_links, linked_ids, weigh_links
 from tidewell.llm.byte_pairs import decode_ids, encode_texts
 from tidewell.llm.decontaminate import find_contamination
 from tidewell.llm.jaccard import similar_groups
@@ -118,7 +118,7 @@ def round_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     """How two tokenizers' tokens meet in every document, and how usual the linked pairs are in the whole corpus."""
-    aligned = write_groups(align_tokens(read_table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL)))
+    aligned = align_tokens(read_table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))
 
     def size(column: str):
         return F.size(column).cast("long")

@@ -8,14 +8,14 @@ looked up; only new ones reach the tokenizer.
 from __future__ import annotations
 
 import re
-from array import array
-from typing import Callable, Iterable
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-HELD_WORDS = 200_000
+HELD_WORDS = 150_000
+JOINED_WORDS = 256
 # Marks a word that doesn't begin with a space; no text holds this code point.
 INNER = "\ud800"
 
@@ -24,12 +24,13 @@ class WordCache:
     """Encodes texts word by word; a word is what stands between two spaces, with the space before it.
 
     ``odd`` finds texts in which words can't be told that way; ``parts`` cuts those
-    into whatever is encoded separately.  ``learn`` encodes a list of new words.
+    into whatever is encoded separately.  ``learn`` encodes a list of new words to
+    32-bit ids.
     Words are held in two generations: when the younger is full, the older one is
     given up, less the words that were used again since.
     """
 
-    def __init__(self, odd: re.Pattern, parts: Callable[[str], list[str]], learn: Callable[[list[str]], Iterable[list[int]]], held: int = HELD_WORDS):
+    def __init__(self, odd: re.Pattern, parts: Callable[[str], list[str]], learn: Callable[[list[str]], list[bytes]], held: int = HELD_WORDS):
         self.odd, self.parts, self.learn, self.held = odd, parts, learn, held
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -52,11 +53,40 @@ class WordCache:
         self.known |= again
         if new := [w for w in new if w not in again]:
             whole = [w[1:] if w[:1] == INNER else " " + w for w in new]
-            self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.learn(whole))))
+            self.known.update(zip(new, self.learn(whole)))
         coded = [b"".join(map(self.known.__getitem__, w)) for w in words]
         return lists(np.array([len(c) // 4 for c in coded], np.int32), np.frombuffer(b"".join(coded), np.int32))
 
 
+def encode_joined(processor, words: list[str], border: str) -> list[bytes]:
+    """32-bit ids of every word, many words encoded in one call with ``border`` between them.
+
+    ``border`` must be a character that is always one token by itself; words that hold it are encoded alone.
+    """
+    [sign] = processor.encode(border)
+    coded = dict.fromkeys(words, b"")
+    plain = [word for word in coded if word and border not in word]
+    for i in range(0, len(plain), JOINED_WORDS):
+        part = plain[i:i + JOINED_WORDS]
+        ids = np.array(processor.encode(border.join(part)), np.int32)
+        data, start = ids.tobytes(), 0
+        for word, end in zip(part, [*(4 * np.flatnonzero(ids == sign)).tolist(), len(data)]):
+            coded[word] = data[start:end]
+            start = end + 4
+    for word in coded:
+        if border in word:
+            coded[word] = np.array(processor.encode(word), np.int32).tobytes()
+    return [coded[word] for word in words]
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes, one row at least, to bound what is made of each."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """``values`` cut into lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
