@@ -47,7 +47,7 @@ def test_hot_word_falls_into_several_buckets(spark):
         F.concat(F.lit("w"), F.col("id") % 500)).alias("word"), F.col("id").alias("ts_ms"), F.lit(1).alias("cnt"))
     plan = plan_buckets(rows, "seq")
     assert plan.rows == 100 < rows.where("word = 'hot'").count()
-    assert rows.where("word = 'hot'").select(plan.bucket(F.col("seq"))).distinct().count() > 50
+    assert plan.assign(rows.where("word = 'hot'"), F.col("seq"), "b").select("b").distinct().count() > 50
     totals = rn.running_sum(rows, plan=plan).where("word = 'hot'").orderBy("seq").collect()
     assert [r.total for r in totals] == list(range(1, len(totals) + 1))
 

@@ -28,8 +28,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.arithmetic import floor_div
 from tidewell.functions.timefmt import window_start
-from tidewell.operators.scan import Agg, BucketPlan, bucket_sizing, ordered_scan, plan_buckets
+from tidewell.operators.scan import Agg, BucketPlan, bucket_range, bucket_sizing, ordered_scan, plan_buckets
 from tidewell.operators.windows import WINDOW_MS
 
 LATENESS_MS = 1000
@@ -67,9 +68,8 @@ def plan_lateness(records: DataFrame, spec: LatenessSpec = LatenessSpec(), order
     ``windows`` widens the window-index range to cover windows carried from
     earlier input (their lowest and highest start).
     """
-    row = records.agg(F.min(order[0]).alias("lo"), F.max(order[0]).alias("hi"), F.count(F.lit(1)).alias("n"),
-                      F.min("ts_ms").alias("t0"), F.max("ts_ms").alias("t1")).first()
-    seq = bucket_sizing(row["lo"], row["hi"], row["n"])
+    row = records.agg(*bucket_range(F.col(order[0])), F.min("ts_ms").alias("t0"), F.max("ts_ms").alias("t1")).first()
+    seq = bucket_sizing(row["lo"], row["hi"], row["n"], row["ranks"])
     size = spec.size_ms
     lows, highs = [], []
     if row["n"]:
@@ -141,10 +141,10 @@ def closing_seq(records: DataFrame, windows: DataFrame, spec: LatenessSpec,
     get a NULL ``emit_seq``.
     """
     size = spec.size_ms
-    reach = F.floor((F.col("ts_ms") - F.lit(size - 1 + spec.delay_ms)) / F.lit(size)).cast("bigint")
+    reach = floor_div(F.col("ts_ms") - F.lit(size - 1 + spec.delay_ms), size)
     closers = (records.groupBy(reach.alias("idx")).agg(F.min("seq").alias("m"))
                .withColumn("q", F.lit(0)))
-    queries = (windows.select(F.floor(F.col("window_start_ms") / F.lit(size)).cast("bigint").alias("idx")).distinct()
+    queries = (windows.select(floor_div(F.col("window_start_ms"), size).alias("idx")).distinct()
                .withColumn("m", F.lit(None).cast("bigint")).withColumn("q", F.lit(1)))
     points = closers.unionByName(queries).withColumn("neg", -F.col("idx"))
     scanned = ordered_scan(points, [Agg("emit_seq", "min", F.col("m"))], order=["neg", "q"], inclusive=True,

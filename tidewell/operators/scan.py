@@ -15,9 +15,9 @@ buckets; the rest stay whole, so the per-bucket table has about one row per
 key plus the hot keys' buckets, not one row per (key, bucket) pair.
 
 Bucket edges come from one aggregate over the order column (a single small
-action) and enter the plan as literals.  Because the order column's leading field is
-unique (or nearly so), a bucket of width ``w`` holds at most about ``w`` rows,
-and the bucket count is capped, so the per-bucket table has a proven bound.
+action) and enter the plan as literals.  They follow the values' ranks where these are
+spread unevenly, as times of arrival are, so that buckets hold similar numbers of rows.
+The bucket count is capped, so the per-bucket table has a proven bound.
 """
 
 from __future__ import annotations
@@ -28,48 +28,91 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.functions.arithmetic import floor_div
+
 # Default sizing: aim for this many rows per bucket, within these bucket counts.
 TARGET_ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 64
 MAX_BUCKETS = 1_000_000
+# Values are looked up at this many even ranks to see how they are spread.
+RANKS = 1024
 
 
 @dataclass(frozen=True)
 class BucketPlan:
-    """Contiguous equal-width buckets over one integer column: ``(value - lo) div width``.
+    """Contiguous buckets over one integer column.
 
+    Without ``edges`` they are equally wide: ``(value - lo) div width``.  With them, a
+    value's bucket is the number of edges up to it, and each stretch between edges
+    is cut into ``parts`` equally wide ones, the last stretch ending at ``hi``.
     ``rows`` is how many rows a bucket holds on average; a key with more is split.
     """
 
     lo: int
     width: int
     rows: int = 1
-
-    def bucket(self, value: Column) -> Column:
-        return F.floor((value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
-
-
-def bucket_sizing(lo: int | None, hi: int | None, n: int, target_rows: int = TARGET_ROWS_PER_BUCKET,
-                  min_buckets: int = MIN_BUCKETS, max_buckets: int = MAX_BUCKETS) -> BucketPlan:
-    """Bucket edges for ``n`` values between ``lo`` and ``hi``."""
+    edges: tuple[int, ...] = ()
+    parts: int = 1
+    hi: int = 0
+
+    def assign(self, df: DataFrame, value: Column, out: str) -> DataFrame:
+        """``df`` with the bucket of ``value`` as column ``out``."""
+        if not self.edges:
+            return df.withColumn(out, floor_div(value - F.lit(self.lo), self.width))
+
+        def numbers(values: Sequence[int]) -> Column:
+            return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+        # A binary search, one projection a step, so that each is compiled once.
+        edges, df = numbers(self.edges), df.withColumn(out, F.lit(0).cast("bigint"))
+        for step in (1 << i for i in reversed(range(len(self.edges).bit_length()))):
+            reached = F.get(edges, (F.col(out) + F.lit(step - 1)).cast("int")) <= value
+            df = df.withColumn(out, F.col(out) + F.when(reached, F.lit(step)).otherwise(F.lit(0)))
+        if self.parts == 1:
+            return df
+        starts, ends = [self.lo, *self.edges], [*self.edges, self.hi + 1]
+        widths = [max(1, -(-(end - start) // self.parts)) for start, end in zip(starts, ends)]
+        place = F.col(out).cast("int")
+        part = F.call_function("div", value - F.get(numbers(starts), place), F.get(numbers(widths), place))
+        return df.withColumn(out, F.col(out) * F.lit(self.parts) + F.least(part, F.lit(self.parts - 1)))
+
+
+def bucket_range(value: Column) -> list[Column]:
+    """Aggregates that :func:`bucket_sizing` needs: ``lo``, ``hi``, ``n`` and ``ranks``, the values at even ranks."""
+    shares = F.split(F.lit(",".join(str(i / RANKS) for i in range(1, RANKS))), ",").cast("array<double>")
+    value = value.cast("bigint")
+    return [F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n"),
+            F.percentile_approx(value, shares, 10 * RANKS).alias("ranks")]
+
+
+def bucket_sizing(lo: int | None, hi: int | None, n: int, ranks: Sequence[int] | None = None,
+                  target_rows: int = TARGET_ROWS_PER_BUCKET, min_buckets: int = MIN_BUCKETS, max_buckets: int = MAX_BUCKETS) -> BucketPlan:
+    """Buckets for ``n`` values between ``lo`` and ``hi``.
+
+    Values that lie evenly get equally wide buckets.  Otherwise the edges are taken
+    by rank, so that a few values far from the rest don't crowd these into one bucket:
+    at most one in ``RANKS`` of the rows share the stretch of such a value.
+    """
     if not n or lo is None or hi is None:
         return BucketPlan(0, 1)
     buckets = max(min_buckets, min(max_buckets, -(-n // target_rows)))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return BucketPlan(int(lo), int(width), -(-n // buckets))
+    rows = -(-n // buckets)
+    step = max(1, RANKS // buckets)
+    edges = [lo, *(ranks or [])[step - 1::step], hi]
+    if not ranks or 2 * len(edges) * min(b - a for a, b in zip(edges[:-2], edges[1:-1])) >= hi - lo:
+        return BucketPlan(int(lo), int(width), rows)
+    return BucketPlan(int(lo), int(width), rows, tuple(sorted({*edges[1:-1]})), -(-buckets // RANKS), int(hi))
 
 
 def plan_buckets(df: DataFrame, column: Column | str, target_rows: int = TARGET_ROWS_PER_BUCKET,
                  min_buckets: int = MIN_BUCKETS, max_buckets: int = MAX_BUCKETS) -> BucketPlan:
-    """Bucket edges over ``column`` of ``df`` from one aggregate (a single small action).
+    """Buckets over ``column`` of ``df`` from one aggregate (a single small action).
 
     The edges become literals, so every branch of a plan that buckets the same
     rows shares one canonical plan and Spark reuses its shuffle.
     """
-    col = F.col(column) if isinstance(column, str) else column
-    row = df.agg(F.min(col).cast("bigint").alias("lo"), F.max(col).cast("bigint").alias("hi"),
-                 F.count(col).alias("n")).first()
-    return bucket_sizing(row["lo"], row["hi"], row["n"], target_rows, min_buckets, max_buckets)
+    row = df.agg(*bucket_range(F.col(column) if isinstance(column, str) else column)).first()
+    return bucket_sizing(*row, target_rows, min_buckets, max_buckets)
 
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -106,7 +149,7 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     keys = list(partition_by)
     plan = plan or plan_buckets(df, order[0])
     temp = [f"_v{i}" for i in range(len(aggs))]
-    bucket = plan.bucket(F.col(order[0]))
+    df = plan.assign(df, F.col(order[0]), "_b")
     if keys:
         # Only keys with more rows than an average bucket are split into seq
         # buckets; every other key fits one window partition as it is.  There
@@ -118,8 +161,8 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
                .filter(F.col("_n") > F.lit(plan.rows))
                .select(key_hash.alias("_kh")).dropDuplicates(["_kh"]).withColumn("_hot", F.lit(True)))
         df = df.withColumn("_kh", key_hash).join(F.broadcast(hot), on="_kh", how="left").drop("_kh")
-        bucket = F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("bigint"))
-    staged = df.withColumn("_b", bucket)
+        df = df.withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0).cast("bigint")))
+    staged = df
     for name, agg in zip(temp, aggs):
         staged = staged.withColumn(name, agg.value)
     staged = staged.repartition(*keys, "_b")
