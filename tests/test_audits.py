@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
-from tests.conftest import data_dir
+from tests.conftest import data_dir, scale_dir
 from tidewell.operators import keys
 from tidewell.operators import repeated_reads as rr
 from tidewell.plans import audit_queries as aq
@@ -58,3 +58,14 @@ def test_records_read_again_after_a_reset(spark):
     repeated = rr.repeated_records(ranges, topic)
     assert sorted((r.offset, r.times) for r in repeated.collect()) == [(0, 2), (1, 2), (2, 3), (4, 2)]
     assert sorted(map(tuple, rr.reset_audit(ranges, repeated).collect())) == [("g", "t", 0, 6, 2, 4, 5), ("h", "t", 0, 1, 0, 0, 0)]
+
+
+def test_savepoints_follow_each_other(spark, scratch):
+    """A run starts from the newest savepoint only if asked to."""
+    store = os.path.join(scratch, "savepoints")
+    first = {r.word: r for r in aq.savepoint_job(spark, scale_dir(), store).collect()}
+    again = {r.word: r.total for r in aq.savepoint_job(spark, scale_dir(), store).collect()}
+    assert again == {word: r.total for word, r in first.items()}
+    os.mkdir(os.path.join(store, "savepoint=9"))  # one that was never finished
+    after = {r.word: r for r in aq.savepoint_job(spark, scale_dir(), store, go_on=True).collect()}
+    assert all(r.restored_total == first[word].total and r.total == first[word].total + r.feed_total for word, r in after.items())

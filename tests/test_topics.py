@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import scale_dir
 from tidewell.operators import offsets as of
+from tidewell.plans import topic_queries as tq
 from tidewell.sources import messages as msg
 from tidewell.sources.topics import decoded, distinct_records
 
@@ -125,3 +128,13 @@ def test_topic_stream_commits_after_each_batch(spark, scratch):
     assert got == [(0, 1), (0, 2), (0, 3), (0, 4), (0, 5), (1, 2)]
     held = {r["partition"]: r["next_offset"] for r in ts.current_offsets(spark, paths).collect()}
     assert held == {0: 6, 1: 3}
+
+
+def test_publishing_goes_on_after_earlier_messages(spark, scratch):
+    log = os.path.join(scratch, "log")
+    places = []
+    for _ in range(2):
+        new = tq.publish(spark, scale_dir(), msg.generate_messages(spark), "test01", log)
+        places += [(r.partition, r.offset) for r in new.collect()]
+    stored = {(r.partition, r.offset) for r in tq.table(spark, scale_dir(), "topic_records").where("topic = 'test01'").collect()}
+    assert len(set(places)) == 60 and not stored & set(places)

@@ -13,6 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.arithmetic import floor_div
 from tidewell.operators.scan import Agg, BucketPlan, ordered_scan
 from tidewell.operators.windows import order_key
 
@@ -20,10 +21,14 @@ COUNT_WINDOW = 3
 
 
 def number_records(records: DataFrame, key: str = "word", order: Sequence[str] = ("seq",),
-                   plan: BucketPlan | None = None) -> DataFrame:
-    """Add ``position``: 0, 1, 2, ... per key in arrival order."""
+                   plan: BucketPlan | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """Add ``position``: 0, 1, 2, ... per key in arrival order.
+
+    ``seen`` has ``key`` and ``records``: how many records of a key came before these.
+    """
+    initial = None if seen is None else seen.select(key, F.col("records").alias("_pos"))
     out = ordered_scan(records, [Agg("_pos", "sum", F.lit(1).cast("bigint"))], order=list(order),
-                       partition_by=[key], inclusive=True, plan=plan)
+                       partition_by=[key], inclusive=True, plan=plan, initial=initial)
     return out.withColumn("position", F.col("_pos") - 1).drop("_pos")
 
 
@@ -31,7 +36,7 @@ def count_window_sum(records: DataFrame, n: int = COUNT_WINDOW, key: str = "word
                      order: Sequence[str] = ("seq",), field: str = "cnt",
                      plan: BucketPlan | None = None) -> DataFrame:
     """Per key and complete run of ``n``: ``chunk``, 64-bit ``total``, ``first_ts_ms``, ``last_seq``."""
-    numbered = number_records(records, key, order, plan).withColumn("chunk", F.floor(F.col("position") / n).cast("bigint"))
+    numbered = number_records(records, key, order, plan).withColumn("chunk", floor_div(F.col("position"), n))
     return (numbered.groupBy(key, "chunk")
             .agg(F.count(F.lit(1)).alias("_n"),
                  F.sum(F.col(field).cast("bigint")).alias("total"),
@@ -56,7 +61,7 @@ def pending_count_windows(records: DataFrame, n: int = COUNT_WINDOW, key: str =
     is the one chunk per key whose size is below ``n``: a grouped aggregate over
     the numbered records, with no join back to per-key counts.
     """
-    numbered = number_records(records, key, order, plan).withColumn("chunk", F.floor(F.col("position") / n).cast("bigint"))
+    numbered = number_records(records, key, order, plan).withColumn("chunk", floor_div(F.col("position"), n))
     return (numbered.groupBy(key, "chunk")
             .agg(F.count(F.lit(1)).alias("pending_records"),
                  F.sum(F.col("cnt").cast("bigint")).alias("pending_total"),

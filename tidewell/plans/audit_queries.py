@@ -14,6 +14,7 @@ from tidewell.operators.records import key_totals
 from tidewell.plans.feed_queries import SPEC, classified, feed_records
 from tidewell.session import fresh_dir, join_path
 from tidewell.sinks.files import stage_table, write_table
+from tidewell.sinks.folders import numbered
 from tidewell.sources.tables import table
 
 
@@ -42,21 +43,30 @@ def lateness_tradeoff(spark: SparkSession, root: str, settings: Sequence[int] =
     return lr.lateness_tradeoff(classified(spark, root), SPEC, settings)
 
 
-def savepoint_job(spark: SparkSession, root: str) -> DataFrame:
+def latest_savepoint(spark: SparkSession, store: str) -> DataFrame | None:
+    """The totals of the newest complete savepoint in ``store``, if there is one."""
+    found = numbered(spark, store, "savepoint")
+    return spark.read.parquet(join_path(store, f"savepoint={found[-1]}")) if found else None
+
+
+def savepoint_job(spark: SparkSession, root: str, store: str | None = None, go_on: bool = False) -> DataFrame:
     """Add the whole feed to the totals an earlier run saved, and save the new ones for the next run.
 
-    The new totals go to a new folder in the form of ``saved_totals``.  The
-    earlier ones stay as they are, so a repeated run starts from them again and
-    doesn't add the feed twice.
+    The new totals become the next savepoint in the folder ``store``, in the form of
+    ``saved_totals``; an unfinished one doesn't count.  By default every run starts from
+    the table ``saved_totals``, so a repeated one doesn't add the feed twice.  With
+    ``go_on`` it starts from the newest savepoint instead, for a feed that came after it.
     """
-    saved = table(spark, root, "saved_totals").select("word", F.col("total").alias("restored"))
+    store = store or fresh_dir(spark, "savepoints")
+    start = latest_savepoint(spark, store) if go_on else None
+    saved = (table(spark, root, "saved_totals") if start is None else start).select("word", F.col("total").alias("restored"))
     fed = key_totals(feed_records(spark, root)).withColumnRenamed("total", "fed")
     restored, feed_total = F.coalesce("restored", F.lit(0)), F.coalesce("fed", F.lit(0))
     totals = stage_table(saved.join(fed, "word", "full").select(
         "word", restored.alias("restored_total"), feed_total.alias("feed_total"), (restored + feed_total).alias("total"),
         F.coalesce("records", F.lit(0)).alias("records")), "new-totals")
     write_table(totals.select("word", "total", F.current_timestamp().alias("saved_at")),
-                join_path(fresh_dir(spark, "savepoint"), "saved_totals.parquet"))
+                join_path(store, f"savepoint={max([0, *numbered(spark, store, 'savepoint')]) + 1}"))
     return totals
 
 

@@ -24,6 +24,7 @@ from tidewell.sinks.files import stage_table, write_log, write_table
 from tidewell.sources.feed import stream_feed, stream_text_lines
 from tidewell.streaming import count_windows as cws
 from tidewell.streaming import running as rs
+from tidewell.streaming import user_functions as us
 from tidewell.streaming import windows as ws
 
 # A glob, because a file stream takes a single file only through one.
@@ -101,6 +102,17 @@ def emitted_history(spark: SparkSession, root: str) -> DataFrame:
     return running_sum_stream(spark, root)
 
 
+def history_retention_job(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
+    """The running job's history, merged into few files, with only each word's last row up to ``cut``.
+
+    By default ``cut`` is half the greatest ``seq`` of the feed.
+    """
+    paths = rs.run_running_job(spark, root, fresh_dir(spark, "history-retention"), pattern=FEED_FILE, with_log=False)
+    if cut is None:
+        cut = (fq.feed_lines(spark, root).agg(F.max("seq")).first()[0] or 0) // 2
+    return rs.merge_history(spark, paths, cut)
+
+
 def final_key_state(spark: SparkSession, root: str) -> DataFrame:
     """Per-word totals read from the running stream's state store after the whole feed."""
     paths = rs.run_running_job(spark, root, fresh_dir(spark, "running-state"), pattern=FEED_FILE, with_log=False)
@@ -155,14 +167,25 @@ def _new_highs(key: tuple, rows: pd.DataFrame, state):
 
 def stateful_flat_map(spark: SparkSession, root: str) -> DataFrame:
     """A user stateful function over the feed stream: each word's new highest counts."""
-    work = fresh_dir(spark, "stateful-map")
     records = rc.parse_records(rc.read_lines(stream_feed(spark, root, FEED_FILE)))
-    stream = uf.stateful_flat_map(records, _new_highs, "seq long, word string, cnt int, ts_ms long", "best long")
-    out = join_path(work, "rows")
-    query = (stream.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", join_path(work, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    return us.run_stateful_map(records, _new_highs, "seq long, word string, cnt int, ts_ms long", "best long", fresh_dir(spark, "stateful-map"))
+
+
+def count_outliers(key: tuple, rows: pd.DataFrame, least: int = 10, spread: int = 20) -> pd.DataFrame:
+    """Records whose count lies more than ``spread`` times the usual distance from their window's median."""
+    counts = rows["cnt"].astype("int64")
+    middle = (len(rows) - 1) // 2
+    median = counts.sort_values().iloc[middle]
+    far = (counts - median).abs()
+    found = rows[(far > spread * far.sort_values().iloc[middle]) & (len(rows) >= least)]
+    return found[["seq", "word", "cnt"]].assign(window_start_ms=key[1], median_cnt=median, records=len(rows))
+
+
+def count_outlier_job(spark: SparkSession, root: str, function=count_outliers,
+                      schema: str = "seq long, word string, window_start_ms long, cnt int, median_cnt int, records long") -> DataFrame:
+    """Counts far from their minute's usual, reported by user code for each word and window that closes on the feed."""
+    records = rc.parse_records(rc.read_lines(stream_feed(spark, root, FEED_FILE)))
+    return us.run_window_function(records, function, schema, fresh_dir(spark, "count-outliers"), lt.LatenessSpec(size_ms=60_000))
 
 
 def run_with_output(spark: SparkSession, root: str, work: str, output, max_files_per_trigger: int | None = None,

@@ -20,6 +20,7 @@ from tidewell.operators import windows as wn
 from tidewell.operators.scan import Agg, ordered_scan
 from tidewell.session import fresh_dir, join_path
 from tidewell.sinks.files import stage_table, write_log, write_table
+from tidewell.sinks.folders import numbered
 from tidewell.sources import messages as msg
 from tidewell.sources.tables import table
 from tidewell.sources.topics import RECORD_KEY, decoded, distinct_records
@@ -193,32 +194,37 @@ def topic_window_updates(spark: SparkSession, root: str, topic: str = TOPIC) ->
     return lt.window_updates(None, classified=classified, plans=plans)
 
 
-def publish(spark: SparkSession, root: str, messages: DataFrame, topic: str, work: str) -> DataFrame:
-    """Append messages to the topic's log in ``work`` and return the published rows.
+def publish(spark: SparkSession, root: str, messages: DataFrame, topic: str, log_folder: str) -> DataFrame:
+    """Append messages to what was published in ``log_folder`` before and return the new rows.
 
-    Only the new records are written; they go on from the offsets of the stored log.
+    Only new records are written; they go on from the last offsets of the stored topic
+    and of earlier calls with the same folder.
 
     With a broker, the same rows go to :func:`tidewell.sources.topics.write_kafka`
     with the producer settings of ``kafka_writer_options``.
     """
-    log = table(spark, root, "topic_records").filter(F.col("topic") == F.lit(topic))
-    new = msg.as_topic_records(messages, topic)
-    appended = join_path(work, "topic_log")
-    msg.append_to_log(log, new, topic).write.mode("append").parquet(appended)
-    return spark.read.parquet(appended)
-
-
-def write_topic(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC) -> DataFrame:
-    published = publish(spark, root, msg.generate_messages(spark), topic, fresh_dir(spark, "write-topic"))
+    place = ["topic", "partition", "offset"]
+    log = table(spark, root, "topic_records").select(place)
+    calls = numbered(spark, log_folder, "published")
+    for call in calls:
+        log = log.union(spark.read.parquet(join_path(log_folder, f"published={call}")).select(place))
+    path = join_path(log_folder, f"published={max([0, *calls]) + 1}")
+    write_table(msg.append_to_log(log, msg.as_topic_records(messages, topic), topic), path)
+    return spark.read.parquet(path)
+
+
+def write_topic(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, log_folder: str | None = None) -> DataFrame:
+    """Publish numbered messages; with the same ``log_folder``, a later call goes on after the offsets of this one."""
+    published = publish(spark, root, msg.generate_messages(spark), topic, log_folder or fresh_dir(spark, "topic-log"))
     return published.select("message_no", "key", "value", "topic")
 
 
 def producer_job(spark: SparkSession, root: str, n: int = 30, topic: str = MESSAGE_TOPIC,
-                 every: int = 5, template: str = msg.DEFAULT_TEMPLATE) -> DataFrame:
+                 every: int = 5, template: str = msg.DEFAULT_TEMPLATE, log_folder: str | None = None) -> DataFrame:
     """Publish ``n`` numbered messages, note every ``every``-th and log the progress."""
     work = fresh_dir(spark, "producer-job")
     messages = msg.generate_messages(spark, n, template)
-    publish(spark, root, messages, topic, work)
+    publish(spark, root, messages, topic, log_folder or join_path(work, "topic_log"))
     rows = messages.select("message_no", "key", "value", F.lit(topic).alias("topic"),
                            (F.pmod(F.col("message_no"), F.lit(every)) == 0).alias("noted"))
     progress = rows.filter("noted").select(F.concat(F.lit("sent: "), F.col("value")).alias("line"))

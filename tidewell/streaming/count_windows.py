@@ -1,77 +1,64 @@
 """Count windows of ``n`` records per word on a stream.
 
-Each word's state holds how many records it has seen and the open run's sum
-and first event time, so a run that straddles micro-batches completes in the
-batch that brings its ``n``-th record.  Complete runs are emitted once;
-incomplete runs never are, even at end of input.
+Each micro-batch numbers its records on from what their words had before and sums
+them by window, as the table form does; a word's last window, with its size, sum and
+first record, is carried to the next batch.  So a window that straddles batches is
+complete in the batch that brings its ``n``-th record.  Complete windows are emitted
+once; incomplete ones never are, even at end of input.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidewell.functions.arithmetic import floor_div
+from tidewell.operators.count_windows import COUNT_WINDOW, number_records
 from tidewell.operators.records import parse_records, read_lines
 from tidewell.session import join_path
-from tidewell.sinks.files import read_batches, write_batch
+from tidewell.sinks.files import batch_path, read_batches, write_batch
+from tidewell.sinks.folders import OwnFolders
 from tidewell.sources.feed import stream_feed
+from tidewell.streaming.state import CarriedTable
 
 CHUNK_SCHEMA = "word string, chunk long, total long, first_ts_ms long, last_seq long"
-CHUNK_STATE_SCHEMA = "seen long, open_total long, open_first_ts long"
-
-
-def _chunker(n: int):
-    def emit_chunks(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        seen, open_total, open_first = state.get if state.exists else (0, 0, None)
-        cnt = rows["cnt"].astype("int64").to_numpy()
-        ts = rows["ts_ms"].astype("int64").to_numpy()
-        seq = rows["seq"].astype("int64").to_numpy()
-        position = seen + np.arange(len(rows), dtype="int64")
-        chunk = position // n
-        frame = pd.DataFrame({"chunk": chunk, "cnt": cnt, "ts": ts, "seq": seq})
-        grouped = frame.groupby("chunk", sort=True).agg(total=("cnt", "sum"), first_ts=("ts", "first"),
-                                                         last_seq=("seq", "max"), size=("cnt", "size"))
-        open_chunk = seen // n
-        carried = seen % n
-        if carried and open_chunk in grouped.index:
-            grouped.loc[open_chunk, "total"] += open_total
-            grouped.loc[open_chunk, "first_ts"] = open_first
-            grouped.loc[open_chunk, "size"] += carried
-        done = grouped[grouped["size"] == n]
-        total_seen = seen + len(rows)
-        tail = total_seen // n
-        if total_seen % n:
-            last = grouped.loc[tail]
-            state.update((int(total_seen), int(last["total"]), int(last["first_ts"])))
-        else:
-            state.update((int(total_seen), 0, None))
-        yield pd.DataFrame({"word": key[0], "chunk": done.index.to_numpy(dtype="int64"),
-                            "total": done["total"].to_numpy(dtype="int64"),
-                            "first_ts_ms": done["first_ts"].to_numpy(dtype="int64"),
-                            "last_seq": done["last_seq"].to_numpy(dtype="int64")})
-    return emit_chunks
+LAST_CHUNK = (T.StructType().add("word", "string").add("chunk", "long").add("size", "long").add("total", "long")
+              .add("first_ts_ms", "long").add("last_seq", "long"))
 
 
-def count_window_stream(records: DataFrame, n: int = 3) -> DataFrame:
-    """Streaming records cut into complete runs of ``n`` per word, continuing across batches."""
-    return (records.select("seq", "word", "cnt", "ts_ms").groupBy("word")
-            .applyInPandasWithState(_chunker(n), CHUNK_SCHEMA, CHUNK_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def continue_chunks(records: DataFrame, before: DataFrame, n: int) -> DataFrame:
+    """Windows that ``records`` add to, as they stand now; ``before`` has each word's last window so far."""
+    seen = before.select("word", (F.col("chunk") * n + F.col("size")).alias("records"))
+    added = (number_records(records, seen=seen).groupBy("word", floor_div(F.col("position"), n).alias("chunk"))
+             .agg(F.count(F.lit(1)).alias("size"), F.sum(F.col("cnt").cast("bigint")).alias("total"),
+                  F.min_by("ts_ms", "seq").alias("first_ts_ms"), F.max("seq").alias("last_seq")))
+    held = before.select("word", "chunk", *(F.col(c).alias(f"_{c}") for c in ("size", "total", "first_ts_ms")))
+    return added.join(held, ["word", "chunk"], "left").select(
+        "word", "chunk", *((F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in ("size", "total")),
+        F.coalesce("_first_ts_ms", "first_ts_ms").alias("first_ts_ms"), "last_seq")
 
 
 def run_count_windows(spark: SparkSession, source: str, work: str, pattern: str | None = None,
-                      max_files_per_trigger: int | None = None, n: int = 3) -> DataFrame:
+                      max_files_per_trigger: int | None = None, n: int = COUNT_WINDOW) -> DataFrame:
     """Process the feed files now in ``source``; returns every complete run emitted so far."""
-    records = parse_records(read_lines(stream_feed(spark, source, pattern, max_files_per_trigger)))
-    out = join_path(work, "chunks")
-    query = (count_window_stream(records, n).writeStream
-             .option("checkpointLocation", join_path(work, "checkpoints", "chunks"))
-             .foreachBatch(lambda batch, batch_id: write_batch(batch, out, batch_id))
+    lines = read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
+    out, own = join_path(work, "chunks"), OwnFolders(spark)
+    last = CarriedTable(spark, join_path(work, "last_chunks"), LAST_CHUNK, ["word"], own)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = join_path(work, "batches")
+        records, merged = own.add(batch_path(parts, batch_id)), own.add(batch_path(join_path(work, "merged"), batch_id))
+        parse_records(batch).write.mode("overwrite").parquet(records)
+        continue_chunks(spark.read.parquet(records), last.after(batch_id - 1), n).write.mode("overwrite").parquet(merged)
+        chunks = spark.read.parquet(merged)
+        write_batch(chunks.where(F.col("size") == n).drop("size"), out, batch_id)
+        newest = chunks.groupBy("word").agg(F.max_by(F.struct(*LAST_CHUNK.names[1:]), "chunk").alias("v"))
+        last.store(batch_id, newest.select("word", "v.*"))
+        own.remove(records)
+        own.remove(merged)
+
+    query = (lines.writeStream.option("checkpointLocation", join_path(work, "checkpoints", "chunks")).foreachBatch(handle)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_batches(spark, out, schema=CHUNK_SCHEMA + ", batch_id long")

@@ -2,8 +2,9 @@
 
 The stream starts at given positions.  Each micro-batch writes its typed records
 and its rejects and only then the group's new offsets, all under its batch id
-with overwrite, so a replayed batch adds nothing twice.  Copies of a record are
-dropped through the stream's state, also when they arrive in different batches.
+with overwrite, so a replayed batch adds nothing twice.  Each partition's next offset
+is carried from batch to batch: whatever lies below it has been read, so copies of a
+record are dropped whenever they arrive, and one row per partition is all that is kept.
 """
 
 from __future__ import annotations
@@ -12,14 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewell.functions.parsing import parsed_line, strip_one_cr
 from tidewell.operators import offsets as of
 from tidewell.session import join_path
 from tidewell.sinks.files import read_batches, write_batch
+from tidewell.sinks.folders import OwnFolders
 from tidewell.sources.topics import decoded, kafka_reader_options, read_kafka, starting_offsets_json
+from tidewell.streaming.state import CarriedTable
 
 TYPED_SCHEMA = "partition int, offset long, word string, ts_ms long, cnt int"
+MARKS = T.StructType().add("partition", "integer").add("next_offset", "long")
 REJECT_SCHEMA = "partition int, offset long, value_text string"
 
 
@@ -39,20 +44,27 @@ def live_records(spark: SparkSession, servers: str, topic: str, positions: DataF
 
 
 def run_topic_ingest(stream: DataFrame, positions: DataFrame, topic: str, group: str, work: str) -> IngestPaths:
-    """Ingest all records now available from ``positions`` on and stop; a later call resumes."""
-    paths = IngestPaths(work)
+    """Ingest all records now available from ``positions`` on and stop; a later call resumes.
+
+    A partition's records must arrive in the order of their offsets, as a topic delivers them.
+    """
+    paths, spark = IngestPaths(work), stream.sparkSession
+    marks = CarriedTable(spark, join_path(work, "marks"), MARKS, ["partition"], OwnFolders(spark))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        held = marks.after(batch_id - 1).withColumnRenamed("next_offset", "held")
+        starts = positions.join(held, "partition", "left").select("partition", F.coalesce("held", "start_offset").alias("start_offset"))
+        batch = of.read_from(batch, topic, starts).persist()
         line = F.col("value_text")
         rows = decoded(batch).select("partition", "offset", "value_text", parsed_line(strip_one_cr(line)).alias("p"))
         good = line.isNotNull() & F.coalesce(F.col("p.ok"), F.lit(False))
         write_batch(rows.where(good).select("partition", "offset", "p.word", "p.ts_ms", "p.cnt"), paths.records, batch_id)
         write_batch(rows.where(~good).select("partition", "offset", "value_text"), paths.rejects, batch_id)
         write_batch(of.new_commits(batch, group), paths.offsets, batch_id)
+        marks.store(batch_id, batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")))
         batch.unpersist()
 
-    query = (of.read_from(stream, topic, positions).writeStream.option("checkpointLocation", paths.checkpoint)
+    query = (stream.where(F.col("topic") == F.lit(topic)).writeStream.option("checkpointLocation", paths.checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
     return paths

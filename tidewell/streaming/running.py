@@ -1,55 +1,33 @@
 """Durable per-word running totals on a stream, with an append-only history.
 
-Each micro-batch's records are grouped by word and handed, with the word's
-stored total, to a vectorized state function (``applyInPandasWithState`` with
-no timeout, so no record is ever filtered by event time).  The function sorts
-the word's rows by ``seq``, adds a cumulative sum to the stored total and
-stores the new total and last ``seq``.  The state lives in the query's
-checkpoint and is readable afterwards through the ``statestore`` source.
-
-Output rows go through ``foreachBatch`` into a history table written per batch
-id with overwrite, so a batch replayed after a failure replaces its own rows.
-Rows of one word in one micro-batch are processed by one task; the trigger's
-``maxFilesPerTrigger`` bounds that share, and :func:`tidewell.operators.running.running_sum`
-handles backfills over whole tables without that limit.
+Every micro-batch runs the table operator :func:`tidewell.operators.running.running_sum`
+inside ``foreachBatch``, starting from the totals that the batch before it left.  So a
+word that holds a large share of a batch is spread over many tasks, and nothing runs
+in Python.  The totals are a carried table (:mod:`tidewell.streaming.state`) to which a
+batch adds the words it touched.
+
+History rows, log lines and totals are written per batch id with overwrite, so a
+batch replayed after a failure starts from the same totals and replaces its own rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from tidewell.operators.records import parse_records, parse_rejects, read_lines
-from tidewell.operators.running import with_log_line
+from tidewell.operators.running import RUNNING_COLUMNS, final_totals, running_sum, with_log_line
 from tidewell.session import join_path
-from tidewell.sinks.files import read_batches, write_batch
+from tidewell.sinks.files import batch_path, write_batch, write_table
+from tidewell.sinks.folders import OwnFolders, numbered
 from tidewell.sources.feed import stream_feed
+from tidewell.streaming.state import CarriedTable
 
 RUNNING_SCHEMA = "seq long, word string, cnt int, total long, ts_ms long"
-TOTAL_STATE_SCHEMA = "total long, last_seq long"
-
-
-def _running_totals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One word's rows of a micro-batch, with totals continuing from its stored state."""
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-    total, last_seq = state.get if state.exists else (0, None)
-    totals = rows["cnt"].astype("int64").cumsum() + int(total)
-    state.update((int(totals.iloc[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "word": key[0],
-                        "cnt": rows["cnt"].astype("int32").to_numpy(), "total": totals.to_numpy(),
-                        "ts_ms": rows["ts_ms"].astype("int64").to_numpy()})
-
-
-def running_sum_stream(records: DataFrame) -> DataFrame:
-    """Streaming records with their word's running total, continuing across batches."""
-    return (records.select("seq", "word", "cnt", "ts_ms").groupBy("word")
-            .applyInPandasWithState(_running_totals, RUNNING_SCHEMA, TOTAL_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+TOTALS_SCHEMA = T.StructType().add("word", "string").add("total", "long").add("last_seq", "long")
 
 
 @dataclass(frozen=True)
@@ -62,6 +40,10 @@ class RunningJobPaths:
     def history(self) -> str:
         return join_path(self.work, "history")
 
+    @property
+    def merged(self) -> str:
+        return join_path(self.work, "merged")
+
     @property
     def log(self) -> str:
         return join_path(self.work, "log")
@@ -71,12 +53,16 @@ class RunningJobPaths:
         return join_path(self.work, "rejects")
 
     @property
-    def state_checkpoint(self) -> str:
+    def checkpoint(self) -> str:
         return join_path(self.work, "checkpoints", "running")
 
     @property
-    def rejects_checkpoint(self) -> str:
-        return join_path(self.work, "checkpoints", "rejects")
+    def totals(self) -> str:
+        return join_path(self.work, "totals")
+
+    @property
+    def batches(self) -> str:
+        return join_path(self.work, "batches")
 
 
 def run_running_job(spark: SparkSession, source: str | DataFrame, work: str, pattern: str | None = None,
@@ -87,32 +73,75 @@ def run_running_job(spark: SparkSession, source: str | DataFrame, work: str, pat
     Writes the history (running-total rows), the log lines and the rejected
     lines under ``work``.
     """
-    paths = RunningJobPaths(work)
+    paths, own = RunningJobPaths(work), OwnFolders(spark)
+    totals = CarriedTable(spark, paths.totals, TOTALS_SCHEMA, ["word"], own)
     lines = source if isinstance(source, DataFrame) else read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
 
-    def write_history(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, paths.history, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = own.add(batch_path(paths.batches, batch_id))
+        write_batch(batch, paths.batches, batch_id)
+        read = spark.read.schema(batch.schema).parquet(staged)
+        write_batch(parse_rejects(read), paths.rejects, batch_id)
+        records, before = parse_records(read), totals.after(batch_id - 1)
+        own.add(batch_path(paths.history, batch_id))
+        write_batch(running_sum(records, saved=before).select(*RUNNING_COLUMNS), paths.history, batch_id)
         if with_log:
-            write_batch(with_log_line(batch), paths.log, batch_id, fmt="text", column="line")
-
-    running = (running_sum_stream(parse_records(lines)).writeStream
-               .option("checkpointLocation", paths.state_checkpoint)
-               .foreachBatch(write_history).trigger(availableNow=True).start())
-    rejects = (parse_rejects(lines).writeStream.format("parquet")
-               .option("checkpointLocation", paths.rejects_checkpoint)
-               .option("path", paths.rejects).trigger(availableNow=True).start())
-    running.awaitTermination()
-    rejects.awaitTermination()
+            written = spark.read.schema(RUNNING_SCHEMA).parquet(batch_path(paths.history, batch_id))
+            write_batch(with_log_line(written), paths.log, batch_id, fmt="text", column="line")
+        added = final_totals(records).withColumnRenamed("total", "added")
+        totals.store(batch_id, added.join(before.select("word", "total"), "word", "left").select(
+            "word", (F.coalesce("total", F.lit(0)) + F.col("added")).alias("total"), "last_seq"))
+        own.remove(staged)
+
+    query = (lines.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(handle)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return paths
 
 
+def _merges(spark: SparkSession, paths: RunningJobPaths) -> tuple[int, int]:
+    """Number of the newest complete merge of the history, 0 if none, and the last batch in it."""
+    found = numbered(spark, paths.merged, "until")
+    return (found[-1], spark.read.parquet(join_path(paths.merged, f"until={found[-1]}")).first()[0]) if found else (0, -1)
+
+
+def _stored(spark: SparkSession, paths: RunningJobPaths, merge: tuple[int, int], batches: list[int]) -> DataFrame:
+    number, until = merge
+    parts = [join_path(paths.merged, f"rows={number}")] * (number > 0) + [batch_path(paths.history, n) for n in batches if n > until]
+    return spark.read.schema(RUNNING_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], RUNNING_SCHEMA)
+
+
 def history(spark: SparkSession, paths: RunningJobPaths) -> DataFrame:
-    """Every emitted running-total row, each batch once."""
-    return read_batches(spark, paths.history, schema=RUNNING_SCHEMA + ", batch_id long")
+    """Every emitted running-total row, each once: the newest merge and the batches after it."""
+    return _stored(spark, paths, _merges(spark, paths), numbered(spark, paths.history, "batch_id"))
+
+
+def merge_history(spark: SparkSession, paths: RunningJobPaths, cut: int | None = None) -> DataFrame:
+    """Merge the history's small batch files into few large ones; returns the history as it is then.
+
+    Of the rows up to the ``seq`` given as ``cut``, each word keeps only its last, which
+    still holds its total at ``cut`` and after.  Without ``cut`` all rows stay.
+
+    Readers go by the note of the last batch merged, which is written after the rows.  So
+    they see each row once at any time, and a run that breaks off changes nothing.  What
+    was replaced is removed at the end as far as this process wrote it; the rest is no
+    longer read.  The running job can append meanwhile.
+    """
+    number, until = _merges(spark, paths)
+    batches = numbered(spark, paths.history, "batch_id")  # later ones stay for the next merge
+    rows = _stored(spark, paths, (number, until), batches)
+    if cut is not None:
+        old = F.col("seq") <= F.lit(cut)
+        last = rows.where(old).groupBy("word").agg(F.max_by(F.struct("seq", "cnt", "total", "ts_ms"), "seq").alias("v")).select("v.*", "word")
+        rows = rows.where(~old).unionByName(last)
+    own = OwnFolders(spark)
+    write_table(rows.hint("rebalance"), own.add(join_path(paths.merged, f"rows={number + 1}")))
+    write_table(spark.createDataFrame([(max([until, *batches]),)], "batch long"), own.add(join_path(paths.merged, f"until={number + 1}")))
+    for replaced in (*(batch_path(paths.history, n) for n in batches), *(join_path(paths.merged, f"{name}={number}") for name in ("until", "rows"))):
+        own.remove(replaced)
+    return history(spark, paths)
 
 
 def stored_totals(spark: SparkSession, paths: RunningJobPaths) -> DataFrame:
-    """Per-word totals read back from the stream's state store, not recomputed from input."""
-    state = spark.read.format("statestore").load(paths.state_checkpoint)
-    return state.select(F.col("key.word").alias("word"), F.col("value.groupState.total").alias("total"),
-                        F.col("value.groupState.last_seq").alias("last_seq"))
+    """Per-word totals as the job carries them, not recomputed from input."""
+    return CarriedTable(spark, paths.totals, TOTALS_SCHEMA, ["word"], OwnFolders(spark)).latest()

@@ -21,6 +21,7 @@ from tidewell.functions.render import log_line
 from tidewell.operators import offsets as of
 from tidewell.session import join_path
 from tidewell.sinks.files import batch_path, read_batches, write_batch, write_table
+from tidewell.sinks.folders import exists
 from tidewell.sources.topics import decoded, distinct_records
 
 OFFSETS_SCHEMA = "group_id string, topic string, partition int, next_offset long"
@@ -53,9 +54,7 @@ def run_topic_stream(spark: SparkSession, records: DataFrame, commits: DataFrame
     """Process all records now available on the stream and stop; a later call resumes."""
     paths = TopicJobPaths(work)
     start = batch_path(paths.offsets, -1)
-    try:
-        spark.read.schema(OFFSETS_SCHEMA).parquet(start).limit(1).collect()
-    except Exception:
+    if not exists(spark, join_path(start, "_SUCCESS")):
         current = commits if "commit_id" not in commits.columns else of.latest_commits(commits)
         write_table(current.select("group_id", "topic", "partition", "next_offset"), start)
 

@@ -31,6 +31,7 @@ from tidewell.operators.records import parse_records, parse_rejects, read_lines,
 from tidewell.plans.feed_queries import emission_log
 from tidewell.session import join_path
 from tidewell.sinks.files import batch_path, read_batches, write_batch, write_table
+from tidewell.sinks.folders import OwnFolders, exists, numbered
 from tidewell.sources.feed import stream_feed
 
 FIRST_TYPE = T.StructType([T.StructField("o0", T.LongType()), T.StructField("ts", T.LongType())])
@@ -68,22 +69,23 @@ class WindowJobPaths:
 def _initialise(spark: SparkSession, paths: WindowJobPaths) -> None:
     """Empty state and progress before the first batch (batch id -1); kept on restart."""
     marker = batch_path(paths.progress, -1)
-    try:
-        spark.read.schema(PROGRESS_SCHEMA).parquet(marker).limit(1).collect()
-        return
-    except Exception:
-        pass
-    write_table(spark.createDataFrame([], STATE_SCHEMA), batch_path(paths.state, -1))
-    write_table(spark.createDataFrame([(None,)], PROGRESS_SCHEMA), marker)
+    if not exists(spark, join_path(marker, "_SUCCESS")):
+        write_table(spark.createDataFrame([], STATE_SCHEMA), batch_path(paths.state, -1))
+        write_table(spark.createDataFrame([(None,)], PROGRESS_SCHEMA), marker)
 
 
 def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: WindowJobPaths,
-                  spec: lt.LatenessSpec, output=None) -> None:
+                  spec: lt.LatenessSpec, own: OwnFolders, output=None) -> None:
     """Emit one micro-batch's window results and store the state the next batch needs.
 
+    The batch's own copies go at its end.  The state before the last one goes too: a
+    batch begins only once its predecessor has committed, so no replay needs it.
+
     ``output(emissions, batch_id)`` also receives them; a batch repeated after a
     failure is handed over again under the same id.
     """
+    for root in (paths.batches, paths.classified, paths.state):
+        own.add(batch_path(root, batch_id))
     write_batch(lines, paths.batches, batch_id)
     staged = spark.read.parquet(batch_path(paths.batches, batch_id))
     write_batch(parse_rejects(staged), paths.rejects, batch_id)
@@ -111,6 +113,8 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
     known = [v for v in (carried_max, plans.max_ts) if v is not None]
     new_max = max(known) if known else None
     write_batch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), paths.progress, batch_id)
+    for done in (batch_path(paths.batches, batch_id), batch_path(paths.classified, batch_id), batch_path(paths.state, batch_id - 2)):
+        own.remove(done)
 
 
 def run_window_job(spark: SparkSession, source: str | DataFrame, work: str, pattern: str | None = None,
@@ -120,19 +124,18 @@ def run_window_job(spark: SparkSession, source: str | DataFrame, work: str, patt
 
     ``source`` may also be a stream of ``(seq, line)``.
     """
-    paths = WindowJobPaths(work)
+    paths, own = WindowJobPaths(work), OwnFolders(spark)
     _initialise(spark, paths)
     lines = source if isinstance(source, DataFrame) else read_lines(stream_feed(spark, source, pattern, max_files_per_trigger))
     query = (lines.writeStream.option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(lambda batch, batch_id: process_batch(spark, batch, batch_id, paths, spec, output))
+             .foreachBatch(lambda batch, batch_id: process_batch(spark, batch, batch_id, paths, spec, own, output))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return paths
 
 
 def last_batch(spark: SparkSession, paths: WindowJobPaths) -> int:
-    ids = spark.read.option("basePath", paths.progress).parquet(join_path(paths.progress, "batch_id=*"))
-    return int(ids.agg(F.max("batch_id")).first()[0])
+    return numbered(spark, paths.progress, "batch_id")[-1]
 
 
 def flush_windows(spark: SparkSession, paths: WindowJobPaths, spec: lt.LatenessSpec = lt.LatenessSpec()) -> DataFrame:
