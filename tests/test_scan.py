@@ -9,12 +9,13 @@ from tidewell.operators import lateness as lt
 from tidewell.operators import running as rn
 from tidewell.operators.scan import RANKS, bucket_sizing, plan_buckets
 
+ROWS = 100_000
 NOW = 1_700_000_000_000_000
 
 
 def uneven(spark):
     """Most records arrive in one hour; one is stamped 1970 and one far ahead."""
-    rows = spark.range(50_000).select((F.lit(NOW) + F.col("id") * 70_000).alias("seq"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("word"))
+    rows = spark.range(ROWS).select((F.lit(NOW) + F.col("id") * 70_000).alias("seq"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("word"))
     odd = spark.createDataFrame([(0, "a"), (4 * NOW, "a")], "seq long, word string")
     return rows.union(odd).withColumns({"cnt": F.lit(1), "ts_ms": F.expr("seq div 1000")})
 
@@ -24,8 +25,8 @@ def test_one_stray_record_does_not_crowd_the_others(spark, target_rows):
     records = uneven(spark)
     plan = plan_buckets(records, "seq", target_rows=target_rows)
     buckets = plan.assign(records, F.col("seq"), "b").groupBy("b").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("b").collect()
-    assert max(r.n for r in buckets) < (2.5 * 50_000 / 64 if target_rows > 10 else 1.2 * 50_000 / RANKS)
-    assert sorted(r.n for r in buckets)[-3] < (2.5 * 50_000 / 64 if target_rows > 10 else 2.5 * target_rows)
+    assert max(r.n for r in buckets) < (2.5 * ROWS / 64 if target_rows > 10 else 1.2 * ROWS / RANKS)
+    assert sorted(r.n for r in buckets)[-3] < (2.5 * ROWS / 64 if target_rows > 10 else 2.5 * target_rows)
     assert all(x.hi < y.lo for x, y in zip(buckets, buckets[1:]))
 
 

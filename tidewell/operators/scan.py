@@ -99,7 +99,8 @@ def bucket_sizing(lo: int | None, hi: int | None, n: int, ranks: Sequence[int] |
     rows = -(-n // buckets)
     step = max(1, RANKS // buckets)
     edges = [lo, *(ranks or [])[step - 1::step], hi]
-    if not ranks or 2 * len(edges) * min(b - a for a, b in zip(edges[:-2], edges[1:-1])) >= hi - lo:
+    few = n <= RANKS * min_buckets  # one task scans so many rows at once
+    if not ranks or few or 2 * len(edges) * min(b - a for a, b in zip(edges[:-2], edges[1:-1])) >= hi - lo:
         return BucketPlan(int(lo), int(width), rows)
     return BucketPlan(int(lo), int(width), rows, tuple(sorted({*edges[1:-1]})), -(-buckets // RANKS), int(hi))
 
