@@ -133,7 +133,7 @@ def align_tokens(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a_words, a_bytes), (b_words, b_bytes) = _codecs(bytes_path, pieces_path)
-        for batch in portions(batches):
+        for batch in portions(batches, 1 << 19):
             texts = [" " + text for text in texts_of(batch)]
             whole = pa.array([text.encode() for text in texts], pa.binary())
             a, b = a_words.encode(texts), b_words.encode(texts)
