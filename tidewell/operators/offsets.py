@@ -129,3 +129,16 @@ def first_n(records: DataFrame, n: int) -> DataFrame:
 def every_nth(records: DataFrame, n: int) -> DataFrame:
     """Records numbered in log order whose ``message_no`` is divisible by ``n``."""
     return number_in_log_order(records).filter(F.pmod(F.col("message_no"), F.lit(n)) == 0)
+
+
+def latest_per_key(records: DataFrame) -> DataFrame:
+    """The latest record of every key in each partition, as log compaction leaves it.
+
+    Keys compare byte for byte.  A latest record without a value deletes its key, and
+    records without a key belong to none.  ``superseded`` counts the key's earlier
+    records; copies of one offset are one record.
+    """
+    latest = records.filter(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(
+        F.max("offset").alias("offset"), F.max_by("value", "offset").alias("value"),
+        (F.count_distinct("offset") - 1).alias("superseded"))
+    return latest.filter(F.col("value").isNotNull())

@@ -42,3 +42,19 @@ def reset_audit(ranges: DataFrame, repeated: DataFrame) -> DataFrame:
     commits = ranges.groupBy(*CONSUMER).agg(F.count(F.lit(1)).alias("commits"), F.count_if("reset").alias("resets"))
     again = repeated.groupBy(*CONSUMER).agg(F.count(F.lit(1)).alias("repeated_records"), F.sum(F.col("times") - 1).alias("extra_reads"))
     return commits.join(again, CONSUMER, "left").fillna(0, ["repeated_records", "extra_reads"])
+
+
+def group_totals(ranges: DataFrame, repeated: DataFrame, records: DataFrame) -> DataFrame:
+    """Per consumer group and word: the total it arrived at, the correct one, and the records it read repeatedly.
+
+    ``records`` are parsed ones with their position.  A group has read every record below
+    its highest commit at least once; only records read again meet the list of ``repeated`` ones.
+    """
+    place, cnt, none = ["topic", "partition"], F.col("cnt").cast("bigint"), F.lit(0).cast("bigint")
+    reached = ranges.groupBy(*CONSUMER).agg(F.max("next_offset").alias("reached"))
+    once = records.join(reached, place).filter(F.col("offset") < F.col("reached")).select(
+        "group_id", "word", cnt.alias("once"), none.alias("again"), none.alias("n"))
+    again = records.join(repeated, [*place, "offset"]).select(
+        "group_id", "word", none.alias("once"), (cnt * (F.col("times") - 1)).alias("again"), F.lit(1).cast("bigint").alias("n"))
+    return once.union(again).groupBy("group_id", "word").agg(
+        (F.sum("once") + F.sum("again")).alias("group_total"), F.sum("once").alias("correct_total"), F.sum("n").alias("repeated_records"))

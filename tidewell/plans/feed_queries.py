@@ -18,6 +18,7 @@ from tidewell.operators import count_windows as cw
 from tidewell.operators import lateness as lt
 from tidewell.operators import records as rc
 from tidewell.operators import running as rn
+from tidewell.operators import sessions as se
 from tidewell.operators import windows as wn
 from tidewell.session import fresh_dir
 from tidewell.sinks.files import stage_table, write_log
@@ -190,3 +191,8 @@ def arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of arrival: on-time, late and dropped counts and the worst lag behind the watermark."""
     feed = table(spark, root, "feed_lines").select("seq", "received_at", strip_one_cr(F.col("value")).alias("line"))
     return lt.arrival_lateness(lt.classify_lateness(rc.parse_records(feed, keep=("received_at",)), SPEC))
+
+
+def word_sessions(spark: SparkSession, root: str, gap_ms: int = 30_000) -> DataFrame:
+    """When each word was in use: its stretches of event time without a silence longer than ``gap_ms``."""
+    return se.key_sessions(feed_records(spark, root), gap_ms)

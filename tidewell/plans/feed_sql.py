@@ -276,3 +276,12 @@ SELECT date_trunc('hour', f.received_at) AS arrival_period, count(*) AS records,
 FROM classified c JOIN feed_lines f USING (seq)
 GROUP BY 1
 """
+
+WORD_SESSIONS_SQL = RECORDS_CTE + r""",
+marked AS (
+  SELECT *, ts_ms::HUGEINT - lag(ts_ms) OVER (PARTITION BY word ORDER BY ts_ms, seq) <= 30000 AS goes_on FROM records),
+numbered AS (
+  SELECT *, count(*) FILTER (goes_on IS NOT TRUE) OVER (PARTITION BY word ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT word, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS records, sum(cnt)::BIGINT AS total
+FROM numbered GROUP BY word, session
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.parsing import parsed_line, strip_one_cr
+from tidewell.functions.placement import key_partition
 from tidewell.functions.render import log_line
+from tidewell.functions.text import decode_utf8
 from tidewell.operators import lateness as lt
 from tidewell.operators import offsets as of
 from tidewell.operators import running as rn
@@ -231,3 +233,37 @@ def producer_job(spark: SparkSession, root: str, n: int = 30, topic: str = MESSA
     final = spark.range(1).select(F.format_string("sent %d messages", F.lit(n)).alias("line"))
     write_log(progress.unionByName(final), join_path(work, "progress"))
     return rows
+
+
+def topic_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Current value of every key in every topic and partition, to look values up or rebuild a topic."""
+    return of.latest_per_key(table(spark, root, "topic_records"))
+
+
+def topic_rekey_job(spark: SparkSession, root: str, topic: str = TOPIC, partitions: int = 8,
+                    new_topic: str | None = None, store: str | None = None) -> DataFrame:
+    """Key a topic's records by word, so that each word has one partition and its records an order.
+
+    Writes two tables under ``store``: ``records``, the new topic in the topic row schema with
+    each record's old position, and ``rejects``, the values that are no records.  Offsets of the new
+    partitions follow the old offsets, so records of one old partition keep their order.
+    """
+    store = store or fresh_dir(spark, "rekeyed-topic")
+    lines = stage_table(topic_lines(spark, root, topic).withColumn("p", parsed_line(strip_one_cr(F.col("line")))), "topic-lines")
+    good = F.col("line").isNotNull() & F.col("p.ok")
+    lines.filter(~good).select("partition", "offset", "value").write.parquet(join_path(store, "rejects"))
+    key = F.col("p.word").cast("binary")
+    keyed = lines.filter(good).select(
+        key.alias("key"), "value", F.lit(new_topic or f"{topic}-by-word").alias("topic"), key_partition(key, partitions).alias("partition"),
+        "timestamp", "timestampType", F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"))
+    placed = ordered_scan(keyed, [Agg("offset", "sum", F.lit(1).cast("bigint"))], order=["old_offset", "old_partition"],
+                          partition_by=["partition"]).withColumn("offset", F.col("offset") - 1)
+    placed.write.parquet(join_path(store, "records"))
+    return spark.read.parquet(join_path(store, "records")).select(
+        F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"), decode_utf8(F.col("key")).alias("word"),
+        F.col("partition").alias("new_partition"))
+
+
+def typed_records(spark: SparkSession, root: str, topic: str = TOPIC) -> DataFrame:
+    """A topic's well-formed records with their position: ``topic, partition, offset, word, ts_ms, cnt``."""
+    return _typed(topic_lines(spark, root, topic)).select(*RECORD_KEY, "word", "ts_ms", "cnt")

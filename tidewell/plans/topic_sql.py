@@ -48,3 +48,12 @@ SELECT coalesce(l.group_id, 'group_1') AS group_id, coalesce(l.topic, 'test1') A
        coalesce(l."partition", r."partition") AS "partition", coalesce(r.next_offset, l.next_offset) AS next_offset
 FROM latest l FULL JOIN read r ON l.group_id = 'group_1' AND l.topic = 'test1' AND l."partition" = r."partition"
 """
+
+TOPIC_SNAPSHOT_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", key, "offset", value FROM topic_records WHERE key IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS place,
+         count(*) OVER (PARTITION BY topic, "partition", key) - 1 AS superseded
+  FROM records)
+SELECT topic, "partition", key, "offset", value, superseded FROM ranked WHERE place = 1 AND value IS NOT NULL
+"""

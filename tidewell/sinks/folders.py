@@ -31,6 +31,14 @@ def numbered(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(n for n in found if exists(spark, join_path(root, f"{name}={n}", "_SUCCESS")))
 
 
+def next_version(spark: SparkSession, root: str, name: str) -> str:
+    """The folder for the next table ``<root>/<name>=<n>``, after all that exist, unfinished ones included."""
+    n = max([0, *numbered(spark, root, name)]) + 1
+    while exists(spark, join_path(root, f"{name}={n}")):
+        n += 1
+    return join_path(root, f"{name}={n}")
+
+
 class OwnFolders:
     """Folders that this run has written, so that it can remove them, and only them, once nothing needs them."""
 
