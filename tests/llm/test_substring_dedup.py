@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewell.llm import substring_dedup
 from tidewell.llm.substring_dedup import _least, drop_repeated_passages
@@ -24,9 +25,10 @@ def direct(rows, size):
     return sorted(out)
 
 
-@pytest.mark.parametrize("group", [8 << 20, 2000])
-def test_equals_direct_search(spark, monkeypatch, group):
+@pytest.mark.parametrize("group, bucket", [(8 << 20, 2_000_000), (2000, 2_000_000), (2000, 400)])
+def test_equals_direct_search(spark, monkeypatch, group, bucket):
     monkeypatch.setattr(substring_dedup, "GROUP_BYTES", group)
+    monkeypatch.setattr(substring_dedup, "BUCKET_WORDS", bucket)  # with small ones, frequent anchors are split
     rng = random.Random(6)
     words = ["w%d" % i for i in range(50)] + ["é", "W1"]
     passages = [rng.choices(words, k=rng.randrange(10, 60)) for _ in range(12)]
@@ -43,6 +45,15 @@ def test_equals_direct_search(spark, monkeypatch, group):
     assert sorted(map(tuple, got.collect())) == direct(rows, 13)
 
 
+def test_phrase_in_many_documents_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_WORDS", 4000)
+    monkeypatch.setattr(substring_dedup, "GROUP_BYTES", 3000)
+    rows = [(" ".join([*(f"{i}.{j}" for j in range(20)), "one two three four five six seven eight nine ten", *(f"{i}:{j}" for j in range(20))]),) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "text string").select(F.col("text").cast("binary").alias("data"))
+    total = sum(len(text) for text, in rows)
+    assert 1 <= len(substring_dedup.hot_anchors(docs, 13, total)) <= 6  # only runs of the phrase itself
+
+
 def test_least_and_empty(spark):
     x = np.random.default_rng(0).integers(0, 99, 40)
     for size in range(1, 12):

@@ -4,7 +4,9 @@ A window of ``words`` words is a repeat if a document with a smaller id has it t
 Windows are dealt out by anchors: the smallest hash of ``ANCHOR`` words within each
 window.  Equal windows have equal anchors wherever they stand, so only those of one
 anchor have to be compared.  Neighbouring repeats with the same first document are
-returned as one span.
+returned as one span.  An anchor that very many windows share, as a phrase in a third of
+all documents would be, is found by a count beforehand; its windows are dealt out one by
+one by their own hash, so that no task has to take them all.
 
 Windows meet in buckets of about ``BUCKET_WORDS`` words, as packed arrays.  Equal
 stretches of one batch of documents are combined before that: only those of its
@@ -18,11 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.tables import bound_batches
 from tidewell.llm.words import mix, windows, word_hashes
 
 ANCHOR = 5
 BUCKET_WORDS = 2_000_000
 GROUP_BYTES = 8 << 20
+MOST_HOT = 1 << 20  # no more anchors than this can count as hot
 FACTOR = "doc_key long, doc_id long, span long"
 
 
@@ -48,22 +52,66 @@ def _values(data: bytes, size: int) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+def _portions(frames, size: int):
+    """The rows of Arrow batches, however large these are, in portions of about ``size`` bytes of text."""
+    held, weight = [], 0
+    for frame in frames:
+        lengths = frame["data"].str.len()
+        for _, part in frame.groupby(lengths.cumsum() // size):
+            held.append(part)
+            weight += int(lengths[part.index].sum())
+            if weight >= size:
+                yield pd.concat(held)
+                held, weight = [], 0
+    if held:
+        yield pd.concat(held)
+
+
+def _anchors(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The anchor of every window of a text given by its word hashes."""
+    short = min(ANCHOR, words)
+    return _least(windows(hashes, short), words - short + 1) if len(hashes) >= words else hashes[:0]
+
+
+def hot_anchors(docs: DataFrame, words: int, total: int) -> np.ndarray:
+    """Sorted anchors of so many windows that these would fill a good part of a bucket, counted over all texts.
+
+    Rare ones are left out of each portion's counts; all portions together miss fewer
+    windows of an anchor than half of what makes it hot, or one a portion.
+    """
+    limit = max(BUCKET_WORDS // 8, total // MOST_HOT)
+    size = GROUP_BYTES
+    rare = limit * size // (2 * total + 2 * size)
+
+    def count(frames):
+        for part in _portions(frames, size):
+            found, n = np.unique(np.concatenate([_anchors(word_hashes(data), words) for data in part["data"]]), return_counts=True)
+            often = n > max(1, rare)
+            yield pd.DataFrame({"anchor": found[often].view(np.int64), "n": n[often]})
+    counted = docs.select("data").mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    hot = [row.anchor for row in counted.filter(F.col("n") > limit // 2).select("anchor").collect()]
+    return np.sort(np.array(hot, np.int64).view(np.uint64))
+
+
 def _covered(doc_id, doc_key, start, count) -> pd.DataFrame:
-    """Duplicate runs of windows; a span packs the first window and their number."""
+    """Duplicate runs of windows, neighbouring ones joined; a span packs the first window and their number."""
+    if len(start):
+        new = (doc_id[1:] != doc_id[:-1]) | (doc_key[1:] != doc_key[:-1]) | (start[1:] != start[:-1] + count[:-1])
+        head = np.flatnonzero(np.concatenate(([True], new)))
+        doc_id, doc_key, start, count = doc_id[head], doc_key[head], start[head], np.add.reduceat(count, head)
     return pd.DataFrame({"bucket": np.int32(-1), "doc_key": doc_key, "doc_id": doc_id,
                          "span": (start.astype(np.int64) << 32) | count.astype(np.int64)})
 
 
-def _cut(words: int, buckets: int):
-    """Documents to stretches: windows with one anchor, dealt to that anchor's bucket."""
+def _cut(words: int, buckets: int, hot, group_bytes: int):
+    """Documents to stretches: windows with one anchor, dealt to that anchor's bucket; single windows where it is hot."""
     def stretches(docs):
         seen, anchors, lengths = [], [], []
         for data in docs:
             hashes = word_hashes(data)
             seen.append(windows(hashes, words))
             lengths.append(len(seen[-1]))
-            if lengths[-1]:
-                anchors.append(_least(windows(hashes, min(ANCHOR, words)), words - min(ANCHOR, words) + 1))
+            anchors.append(_anchors(hashes, words))
         return seen, anchors, np.array(lengths)
 
     def pack(ids, keys, docs):
@@ -72,12 +120,13 @@ def _cut(words: int, buckets: int):
             return
         seen, anchors = np.concatenate(seen), np.concatenate(anchors)
         first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        new = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+        single = np.isin(anchors, hot.value)
+        new = np.concatenate(([True], anchors[1:] != anchors[:-1])) | single
         new[first[lengths > 0]] = True
         at = np.flatnonzero(new)
         count = np.diff(np.append(at, len(seen)))
         doc = np.repeat(np.arange(len(ids)), lengths)[at]
-        start, anchor = at - first[doc], anchors[at]
+        start, anchor = at - first[doc], np.where(single[at], mix(seen[at]), anchors[at])
 
         # Of equal stretches in different documents of this batch, only the first document's go on.
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(seen, dtype=np.uint64)))
@@ -101,18 +150,16 @@ def _cut(words: int, buckets: int):
         out = []
         for a, b in zip(edges[:-1], edges[1:]):
             k, low, high = keep[a:b], ends[a] - runs[a], ends[b - 1]
-            out.append((bucket[a], _planes(hashes[low:high], 5), _planes(anchor[k], 5), _planes(ids[doc[k]].astype(np.int64), 8),
+            out.append((bucket[a], _planes(hashes[low:high], 8), _planes(ids[doc[k]].astype(np.int64), 8),
                         keys[doc[k]].astype("<i4").tobytes(), _planes(start[k], 4), _planes(runs[a:b], 4)))
-        yield pd.DataFrame(out, columns=["bucket", "windows", "anchors", "ids", "keys", "starts", "counts"])
+        yield pd.DataFrame(out, columns=["bucket", "windows", "ids", "keys", "starts", "counts"])
 
     def run(frames):
-        columns = ["bucket", "doc_key", "doc_id", "span", "windows", "anchors", "ids", "keys", "starts", "counts"]
-        for frame in frames:
-            size = frame["data"].str.len().cumsum() // GROUP_BYTES
-            for _, part in frame.groupby(size):
-                for out in pack(part["doc_id"].to_numpy(np.int64), part["doc_key"].to_numpy(np.int64), part["data"]):
-                    out = out.reindex(columns=columns)
-                    yield out.astype({c: "Int64" for c in ("doc_key", "doc_id", "span")})
+        columns = ["bucket", "doc_key", "doc_id", "span", "windows", "ids", "keys", "starts", "counts"]
+        for part in _portions(frames, group_bytes):
+            for out in pack(part["doc_id"].to_numpy(np.int64), part["doc_key"].to_numpy(np.int64), part["data"]):
+                out = out.reindex(columns=columns)
+                yield out.astype({c: "Int64" for c in ("doc_key", "doc_id", "span")})
     return run
 
 
@@ -123,7 +170,7 @@ def _factor(frame: pd.DataFrame) -> pd.DataFrame:
     ids, starts, counts = column("ids", 8).view(np.int64), column("starts", 4).astype(np.int64), column("counts", 4).astype(np.int64)
     keys = np.concatenate([np.frombuffer(x, "<i4") for x in frame["keys"]]).astype(np.int64)
     stretch = np.repeat(np.arange(len(ids)), counts)
-    seen = mix(column("windows", 5) + mix(column("anchors", 5))[stretch])
+    seen = column("windows", 8)
     owner = ids[stretch]
     order = np.argsort(seen, kind="stable")
     head = np.flatnonzero(np.concatenate(([True], seen[order][1:] != seen[order][:-1])))
@@ -143,10 +190,12 @@ def duplicate_factors(docs: DataFrame, words: int = 13) -> DataFrame:
     ``docs`` has ``doc_key`` (32 bits that tell rows of equal id apart), ``doc_id`` and ``data``
     (bytes).  A span is the first window's word position times 2^32 plus the number of windows.
     """
+    bound_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets = max(16, total // (6 * BUCKET_WORDS))
-    packed = docs.mapInPandas(_cut(words, buckets), f"bucket int, {FACTOR}, windows binary, anchors binary, ids binary, "
-                                                    "keys binary, starts binary, counts binary")
+    hot = docs.sparkSession.sparkContext.broadcast(hot_anchors(docs, words, total))
+    packed = docs.mapInPandas(_cut(words, buckets, hot, GROUP_BYTES),
+                              f"bucket int, {FACTOR}, windows binary, ids binary, keys binary, starts binary, counts binary")
     # One pass makes both what was settled within a batch and what has to meet in a bucket.
     packed = packed.withColumn("bucket", F.when(F.col("bucket") >= 0, F.col("bucket")).otherwise(-1 - F.pmod(F.xxhash64("doc_id"), F.lit(buckets))))
 
