@@ -31,6 +31,9 @@ PAIRS = {
     "pending_count_windows": (fq.pending_count_windows, fs.PENDING_COUNT_WINDOWS_SQL),
     "events_window_updates": (eq.events_window_updates, fs.EVENTS_WINDOW_UPDATES_SQL),
     "events_lateness_summary": (eq.events_lateness_summary, fs.EVENTS_LATENESS_SUMMARY_SQL),
+    "totals_as_of": (fq.totals_as_of, fs.TOTALS_AS_OF_SQL),
+    "lateness_summary": (fq.lateness_summary, fs.LATENESS_SUMMARY_SQL),
+    "render_window_results": (fq.render_window_results, fs.RENDER_WINDOW_RESULTS_SQL),
     "word_sessions": (fq.word_sessions, fs.WORD_SESSIONS_SQL),
     "topic_snapshot": (tq.topic_snapshot, ts.TOPIC_SNAPSHOT_SQL),
     "arrival_lateness": (fq.arrival_lateness, fs.ARRIVAL_LATENESS_SQL),

@@ -138,3 +138,35 @@ def test_publishing_goes_on_after_earlier_messages(spark, scratch):
         places += [(r.partition, r.offset) for r in new.collect()]
     stored = {(r.partition, r.offset) for r in tq.table(spark, scale_dir(), "topic_records").where("topic = 'test01'").collect()}
     assert len(set(places)) == 60 and not stored & set(places)
+
+
+def test_first_records_from_the_commits(spark):
+    """Numbered from the group's commits on, or from the start of partitions without one."""
+    root, topic = scale_dir(), "test1"
+    ends = {r.partition: r.next_offset for r in of.latest_commits(tq.table(spark, root, "offset_commits")).filter(
+        "topic = 'test1' and group_id = 'group_1'").collect()}
+    want = sorted((r.partition, r.offset, r.value_text) for r in tq.read_topic(spark, root).collect() if r.offset >= ends.get(r.partition, 0))
+    got = sorted((r.message_no, r.partition, r.offset, r.value_text) for r in tq.consumer_job(spark, root, topic, "group_1").collect())
+    assert got == [(i, *row) for i, row in enumerate(want[:30], 1)]
+
+
+def test_topic_totals_follow_arrival(spark):
+    """Running totals and window emissions take records by time, then partition, then offset."""
+    root = scale_dir()
+    times = {(r.partition, r.offset): r.timestamp for r in tq.table(spark, root, "topic_records").filter("topic = 'test1'").collect()}
+    records = sorted(tq.typed_records(spark, root).collect(), key=lambda r: (times[r.partition, r.offset], r.partition, r.offset))
+    totals, want = {}, []
+    for seq, r in enumerate(records, 1):
+        totals[r.word] = totals.get(r.word, 0) + r.cnt
+        want.append((seq, r.word, totals[r.word]))
+    running = tq.topic_running_sum(spark, root)
+    assert sorted((r.seq, r.word, r.total) for r in running.collect()) == want
+    watermark, on_time, late = None, set(), 0
+    for r in records:
+        last = r.ts_ms // 3000 * 3000 + 2999
+        if watermark is None or watermark < last:
+            on_time.add((r.word, last))
+        elif watermark < last + 1000:
+            late += 1
+        watermark = max(r.ts_ms, r.ts_ms if watermark is None else watermark)
+    assert tq.topic_window_updates(spark, root).count() == len(on_time) + late

@@ -126,19 +126,26 @@ def topic_ingest_job(spark: SparkSession, root: str, topic: str = TOPIC, group:
     return ingest_progress(spark, paths, positions, committed)
 
 
+def _first_records(records: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """The records at the first ``n`` of ``places``, numbered and decoded.
+
+    Values are read for the chosen records alone; the broadcast holds ``n`` rows.
+    """
+    found = distinct_records(records.join(F.broadcast(of.first_n(places, n)), RECORD_KEY))
+    return decoded(found).select("message_no", "partition", "offset", "key_text", "value_text")
+
+
 def consumer_job(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, group: str = MESSAGE_GROUP,
                  limit: int = 30) -> DataFrame:
     """The first ``limit`` records from the group's commits (earliest otherwise), numbered from 1."""
-    read = _read(spark, root, topic, group, "earliest", seek=False)
-    return of.first_n(read, limit).select("message_no", "partition", "offset", "key_text", "value_text")
+    records, commits = _tables(spark, root)
+    positions = of.start_positions(records, commits, topic, group, "earliest")
+    return _first_records(records, of.read_from(records.select(RECORD_KEY), topic, positions), limit)
 
 
 def first_messages(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, n: int = 30) -> DataFrame:
     records = table(spark, root, "topic_records").filter(F.col("topic") == F.lit(topic))
-    # Only the chosen records' values are decoded; the broadcast holds n rows.
-    head = of.first_n(records.select(RECORD_KEY).distinct(), n)
-    found = distinct_records(records.join(F.broadcast(head), RECORD_KEY))
-    return decoded(found).select("message_no", "partition", "offset", "key_text", "value_text")
+    return _first_records(records, records.select(RECORD_KEY).distinct(), n)
 
 
 def every_nth(spark: SparkSession, root: str, topic: str = MESSAGE_TOPIC, n: int = 5) -> DataFrame:
