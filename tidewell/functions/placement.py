@@ -21,7 +21,8 @@ def _times(value: Column) -> Column:
 
 
 def _fold(value: Column, bits: int) -> Column:
-    return value.bitwiseXOR(F.shiftrightunsigned(value, bits))
+    """``value`` with its high bits mixed into the low ones; the one-element array has ``value`` evaluated once."""
+    return F.get(F.transform(F.array(value), lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, bits))), 0)
 
 
 def _little_endian(digits: Column) -> Column:
@@ -34,10 +35,11 @@ def murmur2(key: Column) -> Column:
     """The hash of a binary ``key`` as an unsigned 32-bit number; NULL for NULL."""
     digits, size = F.hex(key), F.octet_length(key)
     start = F.lit(SEED).cast("bigint").bitwiseXOR(size.cast("bigint"))
-    whole = F.aggregate(F.regexp_extract_all(digits, F.lit("[0-9A-F]{8}"), F.lit(0)), start,
-                        lambda done, part: _times(done).bitwiseXOR(_times(_fold(_times(_little_endian(part)), 24))))
-    rest = F.substring(digits, size - size % 4 + size - size % 4 + 1, F.lit(6))
-    mixed = F.when(size % 4 == 0, whole).otherwise(_times(whole.bitwiseXOR(_little_endian(rest))))
+    rest = _little_endian(F.substring(digits, size - size % 4 + size - size % 4 + 1, F.lit(6)))
+    mixed = F.aggregate(
+        F.regexp_extract_all(digits, F.lit("[0-9A-F]{8}"), F.lit(0)), start,
+        lambda done, part: _times(done).bitwiseXOR(_times(_fold(_times(_little_endian(part)), 24))),
+        lambda done: F.when(size % 4 == 0, done).otherwise(_times(done.bitwiseXOR(rest))))
     return _fold(_times(_fold(mixed, 13)), 15)
 
 

@@ -256,12 +256,13 @@ def topic_rekey_job(spark: SparkSession, root: str, topic: str = TOPIC, partitio
     partitions follow the old offsets, so records of one old partition keep their order.
     """
     store = store or fresh_dir(spark, "rekeyed-topic")
-    lines = stage_table(topic_lines(spark, root, topic).withColumn("p", parsed_line(strip_one_cr(F.col("line")))), "topic-lines")
+    key = F.col("p.word").cast("binary")
+    lines = topic_lines(spark, root, topic).withColumn("p", parsed_line(strip_one_cr(F.col("line"))))
+    lines = stage_table(lines.withColumn("new_partition", key_partition(key, partitions)), "topic-lines")
     good = F.col("line").isNotNull() & F.col("p.ok")
     lines.filter(~good).select("partition", "offset", "value").write.parquet(join_path(store, "rejects"))
-    key = F.col("p.word").cast("binary")
     keyed = lines.filter(good).select(
-        key.alias("key"), "value", F.lit(new_topic or f"{topic}-by-word").alias("topic"), key_partition(key, partitions).alias("partition"),
+        key.alias("key"), "value", F.lit(new_topic or f"{topic}-by-word").alias("topic"), F.col("new_partition").alias("partition"),
         "timestamp", "timestampType", F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"))
     placed = ordered_scan(keyed, [Agg("offset", "sum", F.lit(1).cast("bigint"))], order=["old_offset", "old_partition"],
                           partition_by=["partition"]).withColumn("offset", F.col("offset") - 1)
