@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 
@@ -87,6 +87,28 @@ def test_window_function_on_a_stream(spark, scratch):
     assert {tuple(r) for r in rows.collect()} == accepted_windows(spark, rc.parse_records(rc.read_lines(feed(spark))), lt.LatenessSpec())
 
 
+def test_plain_rows_give_what_frames_give(spark):
+    """Windows that lie across Arrow batches stay whole, and no DataFrame is made for them."""
+    records = spark.range(5000).selectExpr("id as seq", "if(id % 7 = 0, null, 'w' || id % 3) as word", "id * 5 as ts_ms", "cast(id as int) as cnt").repartition(5)
+
+    @uf.plain_rows
+    def totals(key, rows):
+        yield *key, sum(r.cnt for r in rows), ",".join(str(r.seq) for r in rows)
+
+    schema = "word string, start long, total long, order string"
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        plain, frames = (uf.apply_window(records, function, schema) for function in (totals, window_totals))
+        assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, frames.collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)
+
+
+def test_many_small_windows_make_no_frames(spark):
+    assert "InPandas" not in sq.apply_window(spark, scale_dir())._jdf.queryExecution().toString()
+
+
 def test_count_outliers(spark):
     expected, windows = set(), defaultdict(list)
     for r in lt.classify_lateness(fq.feed_records(spark, scale_dir()), lt.LatenessSpec(size_ms=60_000)).where("status != 'dropped'").collect():
