@@ -13,6 +13,7 @@ from tidewell.operators.scan import plan_buckets
 from tidewell.plans import feed_queries as fq
 from tidewell.plans import stream_queries as sq
 from tidewell.plans import topic_queries as tq
+from tidewell.sinks.files import write_batch, write_log
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,14 @@ def test_published_messages(spark):
     assert {(bytes(r["key"]), r["topic"]) for r in rows} == {(b"Message", "test01")}
     job = tq.producer_job(spark, scale_dir()).orderBy("message_no").collect()
     assert [r["message_no"] for r in job if r["noted"]] == [5, 10, 15, 20, 25, 30]
+
+
+def test_log_lines_are_packed(spark, scratch):
+    """Log lines repeat the same words, so they are stored compressed, and read back as they were."""
+    log, batches = os.path.join(scratch, "log"), os.path.join(scratch, "batches")
+    rows = fq.log_sink(spark, scale_dir())
+    write_log(rows, log)
+    write_batch(rows, batches, 0, fmt="text", column="line")
+    for path in (log, os.path.join(batches, "batch_id=0")):
+        assert same(spark.read.text(path), rows.select(F.col("line").alias("value")))
+        assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) * 3 < rows.selectExpr("sum(length(line) + 1)").first()[0]

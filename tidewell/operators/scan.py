@@ -162,11 +162,10 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
                .filter(F.col("_n") > F.lit(plan.rows))
                .select(key_hash.alias("_kh")).dropDuplicates(["_kh"]).withColumn("_hot", F.lit(True)))
         df = df.withColumn("_kh", key_hash).join(F.broadcast(hot), on="_kh", how="left").drop("_kh")
-        df = df.withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0).cast("bigint")))
-    staged = df
+        df = df.withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0).cast("bigint"))).drop("_hot")
+    staged = df.repartition(*keys, "_b")
     for name, agg in zip(temp, aggs):
         staged = staged.withColumn(name, agg.value)
-    staged = staged.repartition(*keys, "_b")
 
     end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -174,7 +173,8 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     for name, agg in zip(temp, aggs):
         scanned = scanned.withColumn(f"{name}_in", _AGGS[agg.how](name).over(within))
 
-    summary = staged.groupBy(*keys, "_b").agg(*[_AGGS[a.how](n).alias(f"{n}_b") for n, a in zip(temp, aggs)])
+    # Taken before the shuffle, so that each task sends one row per bucket on, not all rows a second time.
+    summary = df.groupBy(*keys, "_b").agg(*[_AGGS[a.how](a.value).alias(f"{n}_b") for n, a in zip(temp, aggs)])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = summary.select(*keys, "_b", *[_AGGS[a.how](f"{n}_b").over(before).alias(f"{n}_p")
                                           for n, a in zip(temp, aggs)])
@@ -193,5 +193,5 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
     joined = scanned.join(prior, on=[*keys, "_b"], how="inner")
     for name, agg in zip(temp, aggs):
         joined = joined.withColumn(agg.out, _combine(agg.how, F.col(f"{name}_in"), F.col(f"{name}_p")))
-    drop = ["_b", "_hot", *temp, *[f"{n}_in" for n in temp], *[f"{n}_p" for n in temp]]
+    drop = ["_b", *temp, *[f"{n}_in" for n in temp], *[f"{n}_p" for n in temp]]
     return joined.drop(*drop)
