@@ -45,6 +45,19 @@ def test_stateful_map_over_batches_and_restarts(spark, scratch):
     assert {r.seq: r.total for r in rows.collect()} == {seq: total for seq, *_, total in KEYED}
 
 
+def test_large_batch_is_taken_in_portions(spark, scratch):
+    """No call gets more records than are taken at once, and states go on from portion to portion and batch to batch."""
+    def largest(key, rows, state):
+        out, (total, most) = running(key, rows, state)
+        return out.assign(most=most), (total, most)
+
+    stream = arriving(spark, os.path.join(scratch, "feed"), [KEYED[:9], KEYED[9:]])
+    rows = us.run_stateful_map(stream, largest, "seq long, word string, total long, most long", "total long, largest long",
+                               os.path.join(scratch, "work"), rows_at_once=2).collect()
+    assert {r.seq: r.total for r in rows} == {seq: total for seq, *_, total in KEYED} and len(rows) == len(KEYED)
+    assert max(r.most for r in rows) <= 2
+
+
 def test_key_larger_than_a_chunk(spark):
     """A key's records come in order and in chunks no larger than an Arrow batch."""
     records = spark.range(9000).selectExpr("id as seq", "if(id % 9 = 0, 'b', 'a') as word", "1 as cnt").repartition(5)
