@@ -79,10 +79,10 @@ def run_running_job(spark: SparkSession, source: str | DataFrame, work: str, pat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = own.add(batch_path(paths.batches, batch_id))
-        write_batch(batch, paths.batches, batch_id)
-        read = spark.read.schema(batch.schema).parquet(staged)
-        write_batch(parse_rejects(read), paths.rejects, batch_id)
-        records, before = parse_records(read), totals.after(batch_id - 1)
+        write_batch(parse_rejects(batch), paths.rejects, batch_id)
+        parsed = parse_records(batch)
+        write_batch(parsed, paths.batches, batch_id)
+        records, before = spark.read.schema(parsed.schema).parquet(staged), totals.after(batch_id - 1)
         own.add(batch_path(paths.history, batch_id))
         write_batch(running_sum(records, saved=before).select(*RUNNING_COLUMNS), paths.history, batch_id)
         if with_log:
