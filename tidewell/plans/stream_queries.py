@@ -206,7 +206,7 @@ def custom_sink(spark: SparkSession, root: str) -> DataFrame:
     out = join_path(work, "json")
 
     def handler(emissions: DataFrame, batch_id: int) -> None:
-        emissions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").json(join_path(out, f"batch={batch_id}"))
+        emissions.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").json(join_path(out, f"batch={batch_id}"), compression="gzip")
 
     run_with_output(spark, root, work, handler)
     return spark.read.schema(ws.EMISSION_SCHEMA + ", batch_id long").json(join_path(out, "batch=*"))

@@ -30,7 +30,7 @@ from tidewell.operators import lateness as lt
 from tidewell.operators.records import parse_records, parse_rejects, read_lines, with_event_time
 from tidewell.plans.feed_queries import emission_log
 from tidewell.session import join_path
-from tidewell.sinks.files import batch_path, read_batches, write_batch, write_table
+from tidewell.sinks.files import batch_path, read_batches, write_batch, write_log, write_table
 from tidewell.sinks.folders import OwnFolders, exists, numbered
 from tidewell.sources.feed import stream_feed
 
@@ -86,10 +86,10 @@ def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, paths: W
     """
     for root in (paths.batches, paths.classified, paths.state):
         own.add(batch_path(root, batch_id))
-    write_batch(lines, paths.batches, batch_id)
-    staged = spark.read.parquet(batch_path(paths.batches, batch_id))
-    write_batch(parse_rejects(staged), paths.rejects, batch_id)
-    records = parse_records(staged)
+    write_batch(parse_rejects(lines), paths.rejects, batch_id)
+    parsed = parse_records(lines)
+    write_batch(parsed, paths.batches, batch_id)
+    records = spark.read.schema(parsed.schema).parquet(batch_path(paths.batches, batch_id))
 
     prior = batch_id - 1
     carried = spark.read.schema(STATE_SCHEMA).parquet(batch_path(paths.state, prior))
@@ -147,7 +147,7 @@ def flush_windows(spark: SparkSession, paths: WindowJobPaths, spec: lt.LatenessS
         F.lit(None).cast("bigint").alias("emit_seq"))
     write_table(pending, paths.flush)
     flushed = spark.read.parquet(paths.flush)
-    emission_log(flushed).select("line").write.mode("overwrite").text(paths.flush_log)
+    write_log(emission_log(flushed), paths.flush_log)
     return flushed
 
 
