@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.arithmetic import floor_div
 from tidewell.functions.timefmt import window_start
 from tidewell.operators.scan import Agg, BucketPlan, bucket_range, bucket_sizing, ordered_scan, plan_buckets
-from tidewell.operators.windows import WINDOW_MS
+from tidewell.operators.windows import WINDOW_MS, order_key
 
 LATENESS_MS = 1000
 DELAY_MS = 0
@@ -169,64 +169,50 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
     size = spec.size_ms
     cls = classified if classified is not None else classify_lateness(
         records, spec, order, carried_max_ts, plan=plans.seq if plans else None)
-    accepted = cls.filter(F.col("status") != "dropped").withColumn("_first", _first_key(order))
-    on_time = accepted.filter(F.col("status") == "on_time")
+    accepted = cls.filter(F.col("status") != "dropped")
 
-    batch_on_time = (on_time.groupBy("word", "window_start_ms")
-                     .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), _first_record(order).alias("b_first")))
+    # Word and window as one column that is never NULL: so both uses of ``pending`` plan the same shuffle, and Spark runs it once.
+    window = F.struct("word", "window_start_ms").alias("window")
+    places = [f"o{i}" for i in range(len(order))]
+    parts = accepted.filter(F.col("status") == "on_time").select(
+        window, F.col("cnt").cast("bigint").alias("n"), *[F.col(c).alias(o) for c, o in zip(order, places)], F.col("ts_ms").alias("ts"))
     if carried is not None:
-        waiting = (carried.filter(~F.col("closed"))
-                   .select("word", "window_start_ms", F.col("total").alias("c_total"), F.col("first").alias("c_first")))
-        pending = batch_on_time.join(waiting, on=["word", "window_start_ms"], how="full")
-    else:
-        pending = (batch_on_time.withColumn("c_total", F.lit(None).cast("bigint"))
-                   .withColumn("c_first", F.lit(None).cast(batch_on_time.schema["b_first"].dataType)))
-    closers = closing_seq(cls, pending, spec, order, plan=plans.reach if plans else None)
-    closed_now = pending.join(closers, on="window_start_ms", how="left")
+        parts = parts.unionByName(carried.filter(~F.col("closed")).select(window, F.col("total").alias("n"), "first.*"))
+    if not final:
+        # Implied by the test for a closing record below; said here, it holds for both uses of ``pending``.
+        parts = parts.filter(F.col("window.window_start_ms").isNotNull())
+    pending = parts.groupBy("window").agg(F.sum("n").alias("total"), F.min_by("ts", order_key(places)).alias("first_ts_ms"))
+    closers = closing_seq(cls, parts.select("window.window_start_ms"), spec, order, plan=plans.reach if plans else None)
+    closed_now = pending.select("window.*", "total", "first_ts_ms").join(closers, on="window_start_ms", how="left")
     on_time_emits = closed_now if final else closed_now.filter(F.col("emit_seq").isNotNull())
     on_time_emits = on_time_emits.select(
-        "word", "window_start_ms",
-        (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-        (F.coalesce(F.col("c_total"), F.lit(0)) + F.coalesce(F.col("b_total"), F.lit(0))).alias("total"),
-        F.least(F.col("c_first"), F.col("b_first")).getField("ts").alias("first_ts_ms"),
-        F.lit("on_time").alias("status"), "emit_seq")
+        "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
+        "total", "first_ts_ms", F.lit("on_time").alias("status"), "emit_seq")
 
     # A window's on-time records all arrive before its first late one, so a late
     # emission is the window's on-time total plus a running sum over late
     # records only: the scan touches the few late rows, not every accepted row.
-    base = pending.select("word", "window_start_ms",
-                          (F.coalesce(F.col("c_total"), F.lit(0)) + F.coalesce(F.col("b_total"), F.lit(0))).alias("_base"),
-                          F.least(F.col("c_first"), F.col("b_first")).alias("_base_first"))
-    if carried is not None:
-        closed_before = carried.filter(F.col("closed")).select(
-            "word", "window_start_ms", F.col("total").alias("_base"), F.col("first").alias("_base_first"))
-        base = base.unionByName(closed_before)
     late = accepted.filter(F.col("status") == "late")
-    running = ordered_scan(late, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", F.col("_first"))],
+    running = ordered_scan(late, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", _first_key(order))],
                            order=list(order), partition_by=["word", "window_start_ms"], inclusive=True,
                            plan=plans.seq if plans else None)
-    running = running.join(base, on=["word", "window_start_ms"], how="left")
+    running = running.withColumn("window", window).join(pending, on="window", how="left")
+    bases, firsts = [F.col("total")], [F.col("first_ts_ms")]
+    if carried is not None:
+        closed_before = carried.filter(F.col("closed")).select(
+            window, F.col("total").alias("_closed_total"), F.col("first.ts").alias("_closed_first"))
+        running = running.join(closed_before, on="window", how="left")
+        bases.append(F.col("_closed_total"))
+        firsts.append(F.col("_closed_first"))
     late_emits = running.select(
         "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_run")).alias("total"),
-        F.least(F.col("_base_first"), F.col("_fst")).getField("ts").alias("first_ts_ms"),
+        (F.coalesce(*bases, F.lit(0)) + F.col("_run")).alias("total"),
+        F.coalesce(*firsts, F.col("_fst.ts")).alias("first_ts_ms"),
         F.lit("late").alias("status"), F.col("seq").alias("emit_seq"))
     emissions = on_time_emits.unionByName(late_emits)
     if final:
         return emissions, None
 
-    batch = (accepted.groupBy("word", "window_start_ms")
-             .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), _first_record(order).alias("b_first"),
-                  F.max(F.col("status") == "late").alias("b_late")))
-    just_closed = closers.filter(F.col("emit_seq").isNotNull()).select("window_start_ms", F.lit(True).alias("b_closed"))
-    merged = batch
-    if carried is not None:
-        merged = batch.join(carried, on=["word", "window_start_ms"], how="full")
-    else:
-        merged = (merged.withColumn("total", F.lit(None).cast("bigint"))
-                  .withColumn("first", F.lit(None).cast(batch.schema["b_first"].dataType))
-                  .withColumn("closed", F.lit(False)))
-    merged = merged.join(just_closed, on="window_start_ms", how="left")
     if plans is not None:
         max_ts = F.lit(plans.max_ts).cast("bigint")
     else:
@@ -235,13 +221,20 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
         max_ts = F.greatest(max_ts, carried_max_ts)
     watermark = max_ts - F.lit(spec.delay_ms)
     last = F.col("window_start_ms") + F.lit(size - 1)
-    open_windows = (merged.select(
+    # Only windows that a later record can still reach are summed up again.
+    unexpired = watermark.isNull() | (watermark < last + F.lit(spec.lateness_ms))
+    merged = (accepted.filter(unexpired).groupBy("word", "window_start_ms")
+              .agg(F.sum(F.col("cnt").cast("bigint")).alias("b_total"), _first_record(order).alias("b_first")))
+    if carried is not None:
+        merged = merged.join(carried.filter(unexpired), on=["word", "window_start_ms"], how="full")
+    else:
+        merged = (merged.withColumn("total", F.lit(None).cast("bigint"))
+                  .withColumn("first", F.lit(None).cast(merged.schema["b_first"].dataType)))
+    open_windows = merged.select(
         "word", "window_start_ms",
         (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("b_total"), F.lit(0))).alias("total"),
         F.least(F.col("first"), F.col("b_first")).alias("first"),
-        (F.coalesce(F.col("closed"), F.lit(False)) | F.coalesce(F.col("b_late"), F.lit(False))
-         | F.coalesce(F.col("b_closed"), F.lit(False))).alias("closed"))
-        .filter(watermark.isNull() | (watermark < last + F.lit(spec.lateness_ms))))
+        F.coalesce(watermark >= last, F.lit(False)).alias("closed"))
     return emissions, open_windows
 
 
