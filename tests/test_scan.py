@@ -53,3 +53,9 @@ def test_windows_of_event_times_beyond_double_precision(spark):
     emitted = lt.window_updates(spark.createDataFrame(rows, "seq long, word string, ts_ms long, cnt int"))
     assert {(r.window_start_ms, r.total, r.emit_seq) for r in emitted.collect()} == {
         (start, 1, 0), (start + 3000, 1, 1), (start + 6000, 1, 2), (start + 9000, 1, 3)}
+
+
+def test_many_rows_are_spread_over_enough_tasks(spark):
+    plan = bucket_sizing(0, 10**12, 360_000_000)
+    assert plan.rows <= 500_000 and plan.tasks * 500_000 >= 360_000_000
+    assert plan.spread(spark.range(10), "id").rdd.getNumPartitions() == plan.tasks

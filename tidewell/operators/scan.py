@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 from tidewell.functions.arithmetic import floor_div
 
 # Default sizing: aim for this many rows per bucket, within these bucket counts.
-TARGET_ROWS_PER_BUCKET = 2_000_000
+TARGET_ROWS_PER_BUCKET = 100_000
 MIN_BUCKETS = 64
 MAX_BUCKETS = 1_000_000
+# A task sorts about this many rows, so that they fit its memory and nothing is spilled.
+ROWS_PER_TASK = 500_000
 # Values are looked up at this many even ranks to see how they are spread.
 RANKS = 1024
 
@@ -46,6 +48,7 @@ class BucketPlan:
     value's bucket is the number of edges up to it, and each stretch between edges
     is cut into ``parts`` equally wide ones, the last stretch ending at ``hi``.
     ``rows`` is how many rows a bucket holds on average; a key with more is split.
+    ``tasks`` is how many tasks the rows need, as far as it is known.
     """
 
     lo: int
@@ -54,6 +57,16 @@ class BucketPlan:
     edges: tuple[int, ...] = ()
     parts: int = 1
     hi: int = 0
+    tasks: int = 0
+
+    def spread(self, df: DataFrame, *columns: str) -> DataFrame:
+        """``df`` partitioned by ``columns``, over at least ``tasks`` tasks.
+
+        Left to itself, Spark merges partitions by their compressed size, and rows that
+        compress well then outgrow a task's memory.
+        """
+        enough = self.tasks <= df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(*columns) if enough else df.repartition(self.tasks, *columns)
 
     def assign(self, df: DataFrame, value: Column, out: str) -> DataFrame:
         """``df`` with the bucket of ``value`` as column ``out``."""
@@ -96,13 +109,13 @@ def bucket_sizing(lo: int | None, hi: int | None, n: int, ranks: Sequence[int] |
         return BucketPlan(0, 1)
     buckets = max(min_buckets, min(max_buckets, -(-n // target_rows)))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    rows = -(-n // buckets)
+    rows, tasks = -(-n // buckets), -(-n // ROWS_PER_TASK)
     step = max(1, RANKS // buckets)
     edges = [lo, *(ranks or [])[step - 1::step], hi]
     few = n <= RANKS * min_buckets  # one task scans so many rows at once
     if not ranks or few or 2 * len(edges) * min(b - a for a, b in zip(edges[:-2], edges[1:-1])) >= hi - lo:
-        return BucketPlan(int(lo), int(width), rows)
-    return BucketPlan(int(lo), int(width), rows, tuple(sorted({*edges[1:-1]})), -(-buckets // RANKS), int(hi))
+        return BucketPlan(int(lo), int(width), rows, tasks=tasks)
+    return BucketPlan(int(lo), int(width), rows, tuple(sorted({*edges[1:-1]})), -(-buckets // RANKS), int(hi), tasks)
 
 
 def plan_buckets(df: DataFrame, column: Column | str, target_rows: int = TARGET_ROWS_PER_BUCKET,
@@ -163,7 +176,7 @@ def ordered_scan(df: DataFrame, aggs: Sequence[Agg], order: Sequence[str],
                .select(key_hash.alias("_kh")).dropDuplicates(["_kh"]).withColumn("_hot", F.lit(True)))
         df = df.withColumn("_kh", key_hash).join(F.broadcast(hot), on="_kh", how="left").drop("_kh")
         df = df.withColumn("_b", F.when(F.col("_hot"), F.col("_b")).otherwise(F.lit(0).cast("bigint"))).drop("_hot")
-    staged = df.repartition(*keys, "_b")
+    staged = plan.spread(df, *keys, "_b")
     for name, agg in zip(temp, aggs):
         staged = staged.withColumn(name, agg.value)
 
