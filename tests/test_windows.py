@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.fixtures import EMISSIONS, KEYED, feed, lines
@@ -115,3 +117,10 @@ def test_user_window_function_reproduces_window_sum(spark):
     got = uf.apply_window(records(spark), summary, "word string, window_start_ms long, total long, first_ts_ms long")
     want = wn.window_sum(records(spark)).select("word", "window_start_ms", "total", "first_ts_ms")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_window_sums_are_spread_over_enough_tasks(spark):
+    plans = lt.LatenessPlans(BucketPlan(0, 1, tasks=50), BucketPlan(0, 1))
+    emitted = lt.window_updates(records(spark), plans=plans)
+    plan = emitted._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(window_start_ms#\d+L?, 50\)", plan)

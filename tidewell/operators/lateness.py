@@ -171,19 +171,23 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
         records, spec, order, carried_max_ts, plan=plans.seq if plans else None)
     accepted = cls.filter(F.col("status") != "dropped")
 
-    # Word and window as one column that is never NULL: so both uses of ``pending`` plan the same shuffle, and Spark runs it once.
-    window = F.struct("word", "window_start_ms").alias("window")
+    # One shuffle by window serves the sums, the join with the closing records and the late emissions.
     places = [f"o{i}" for i in range(len(order))]
-    parts = accepted.filter(F.col("status") == "on_time").select(
-        window, F.col("cnt").cast("bigint").alias("n"), *[F.col(c).alias(o) for c, o in zip(order, places)], F.col("ts_ms").alias("ts"))
+    parts = accepted.select("word", "window_start_ms", F.col("cnt").cast("bigint").alias("n"), *[F.col(c).alias(o) for c, o in zip(order, places)],
+                            F.col("ts_ms").alias("ts"), (F.col("status") == "late").alias("late"))
     if carried is not None:
-        parts = parts.unionByName(carried.filter(~F.col("closed")).select(window, F.col("total").alias("n"), "first.*"))
+        parts = parts.unionByName(carried.filter(~F.col("closed")).select(
+            "word", "window_start_ms", F.col("total").alias("n"), "first.*", F.lit(False).alias("late")))
     if not final:
-        # Implied by the test for a closing record below; said here, it holds for both uses of ``pending``.
-        parts = parts.filter(F.col("window.window_start_ms").isNotNull())
-    pending = parts.groupBy("window").agg(F.sum("n").alias("total"), F.min_by("ts", order_key(places)).alias("first_ts_ms"))
-    closers = closing_seq(cls, parts.select("window.window_start_ms"), spec, order, plan=plans.reach if plans else None)
-    closed_now = pending.select("window.*", "total", "first_ts_ms").join(closers, on="window_start_ms", how="left")
+        # Implied by the test for a closing record below; said here, it holds for both uses of ``summed``.
+        parts = parts.filter(F.col("window_start_ms").isNotNull())
+    spread = plans.seq.spread(parts, "window_start_ms") if plans else parts.repartition("window_start_ms")
+    summed = spread.groupBy("word", "window_start_ms").agg(
+        F.sum(F.when(~F.col("late"), F.col("n"))).alias("total"), F.min_by("ts", F.when(~F.col("late"), order_key(places))).alias("first_ts_ms"),
+        F.min("late").alias("only_late"), F.max("late").alias("any_late"))
+    pending = summed.filter(~F.col("only_late")).select("word", "window_start_ms", "total", "first_ts_ms")
+    closers = closing_seq(cls, parts.select("window_start_ms"), spec, order, plan=plans.reach if plans else None)
+    closed_now = pending.join(closers, on="window_start_ms", how="left")
     on_time_emits = closed_now if final else closed_now.filter(F.col("emit_seq").isNotNull())
     on_time_emits = on_time_emits.select(
         "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
@@ -196,17 +200,20 @@ def advance_windows(records: DataFrame, spec: LatenessSpec = LatenessSpec(), ord
     running = ordered_scan(late, [Agg("_run", "sum", F.col("cnt").cast("bigint")), Agg("_fst", "min", _first_key(order))],
                            order=list(order), partition_by=["word", "window_start_ms"], inclusive=True,
                            plan=plans.seq if plans else None)
-    running = running.withColumn("window", window).join(pending, on="window", how="left")
-    bases, firsts = [F.col("total")], [F.col("first_ts_ms")]
+    # Word and window as one column, as a word may be NULL.
+    window = F.struct("word", "window_start_ms").alias("window")
+    bases = summed.filter(F.col("any_late")).select(window, "total", "first_ts_ms")
+    running = running.withColumn("window", window).join(bases, on="window", how="left")
+    totals, firsts = [F.col("total")], [F.col("first_ts_ms")]
     if carried is not None:
         closed_before = carried.filter(F.col("closed")).select(
             window, F.col("total").alias("_closed_total"), F.col("first.ts").alias("_closed_first"))
         running = running.join(closed_before, on="window", how="left")
-        bases.append(F.col("_closed_total"))
+        totals.append(F.col("_closed_total"))
         firsts.append(F.col("_closed_first"))
     late_emits = running.select(
         "word", "window_start_ms", (F.col("window_start_ms") + F.lit(size)).alias("window_end_ms"),
-        (F.coalesce(*bases, F.lit(0)) + F.col("_run")).alias("total"),
+        (F.coalesce(*totals, F.lit(0)) + F.col("_run")).alias("total"),
         F.coalesce(*firsts, F.col("_fst.ts")).alias("first_ts_ms"),
         F.lit("late").alias("status"), F.col("seq").alias("emit_seq"))
     emissions = on_time_emits.unionByName(late_emits)
