@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import scale_dir
-from tidewell.llm.packing import best_fit, pack_pieces, tokenize_pieces
+from tidewell.llm.packing import WordTokenizer, best_fit, pack_pieces, tokenize_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up odd texts: control strings, unusual white space, combining characters.
@@ -28,6 +28,16 @@ def test_pieces_hold_the_tokenizer_ids(spark):
     assert not got
 
 
+def test_new_words_with_marks_are_encoded_together():
+    words, sent = WordTokenizer(PATH), []
+    tokenizer, encode = words.tokenizer, words._coded
+    words._coded = lambda texts: sent.extend(texts) or encode(texts)
+    # Made-up words, each with marks at its end.
+    text = " ".join(f"q{chr(97 + i % 26)}{chr(97 + i // 26)}ö{mark}" for i in range(600) for mark in ("$$$", ".&&&", "'", ""))
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(sent) < 10
+
+
 def test_sequences_are_gapless_and_full(spark):
     rng = random.Random(5)
     rows = [(i % 900, i, min(2048, int(rng.expovariate(1 / 700)) + 1)) for i in range(3000)]
