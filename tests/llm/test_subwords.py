@@ -24,3 +24,18 @@ def test_encoding_many_words_starts_no_search_for_cycles():
     finally:
         gc.callbacks.pop()
     assert (len(ids[0]), during, gc.isenabled()) == (50_000, 0, True)
+
+
+def test_each_distinct_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    cache = WordCache(re.compile("  "), re.compile(" *[^ ]+| +").findall, lambda words: [np.int32(len(w)).tobytes() for w in words])
+    cache.known = Counted()
+    ids = cache.encode(["ab c " * 1000 + "é", "", "x  y", "c c"])
+    assert ids.to_pylist() == [[2, *[2, 3] * 999, 2, 2], [0], [1, 3], [1, 2]]
+    assert cache.known.lookups < 10
